@@ -1,0 +1,24 @@
+"""Log parsing and the session job against DuckDB statements of the same rules."""
+
+from __future__ import annotations
+
+import pytest
+
+from conftest import assert_same_rows, data_dir
+from logfold.plans import access_log
+
+SCALES = ["sf0.01", "odd"]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_parse_matches_reference_sql(spark, scale):
+    folder = data_dir(scale)
+    df = access_log.parse_access_log(spark, folder)
+    assert_same_rows(df, access_log.PARSED_LINES_SQL, folder)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_sessions_match_reference_sql(spark, scale):
+    folder = data_dir(scale)
+    df = access_log.sessionize_access_log(spark, folder)
+    assert_same_rows(df, access_log.SESSIONIZED_RECORDS_SQL, folder)
