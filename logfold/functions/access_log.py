@@ -137,5 +137,12 @@ def with_parsed(df: DataFrame, value_col: str = "value", legacy_time: bool = Fal
         .when(p.getItem(3) == "-", F.lit("no_size"))
         .when(utc_ms.isNull(), F.lit("bad_time"))
     )
-    out = staged.withColumn("ts_ms", ts.cast("bigint")).withColumn("reason", reason)
-    return out.drop("__lf_rw", "__lf_parts", "__lf_time", "__lf_utc")
+    keep = [c for c in df.columns]
+    fields = ["ip", "method", "url", "protocol", "status", "size", "referrer", "useragent"]
+    parsed = F.struct(
+        *[F.col(c) for c in fields], ts.cast("bigint").alias("ts_ms"), reason.alias("reason")
+    )
+    # ``inline`` of a one-element array is a generator: filters on the parsed
+    # fields cannot be pushed below it, so they never re-inline the regex.
+    out = staged.select(*keep, F.inline(F.array(parsed)))
+    return out

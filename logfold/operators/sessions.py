@@ -7,20 +7,20 @@ running count of such breaks.
 
 The textbook plan is one window partitioned by the key.  That puts every row
 of a key in one task, and a shared proxy address can hold a third of all
-rows.  Here the key's time line is cut into buckets of ``bucket_ms``:
-
-1. rows are windowed per ``(key, bucket)``, giving each row its breaks
-   inside the bucket;
-2. each bucket is summarised (first time, last time, breaks) -- the rows are
-   already partitioned by ``(key, bucket)`` so this needs no shuffle;
-3. a small window over the summaries, per key in bucket order, finds whether
-   a bucket opens with a break (its first time minus the previous bucket's
-   last time) and the number of sessions begun before it;
-4. the offsets are joined back on ``(key, bucket)``.
-
-A hot key is spread over as many tasks as it has buckets, while the summary
-holds at most one row per non-empty bucket.  The result does not depend on
-input order, partitioning or the bucket width.
+rows.  Here the key's time line is cut into buckets of ``bucket_ms`` (no
+wider than the timeout, so a bucket never holds a break):
+
+1. each ``(key, bucket)`` is summarised to its first and last time by a
+   partial aggregation -- map-side combine, so a hot key costs one partial
+   row per task and bucket;
+2. a small window over the summaries, per key in bucket order, marks the
+   buckets that open a session (first time minus the previous bucket's last
+   time over the timeout) and numbers them with a running sum;
+3. the numbers are joined back on ``(key, bucket)``.
+
+The rows are never sorted; the summary holds at most one row per non-empty
+bucket.  The result does not depend on input order, partitioning or the
+bucket width.
 """
 
 from __future__ import annotations
@@ -68,42 +68,37 @@ def sessionize(
     """Add ``out_col``, the 0-based session number of each row within ``keys``.
 
     NULL key values form their own key (compared null-safely); rows with a
-    NULL time should be filtered by the caller.  Pass
-    ``bucket_ms=None`` for the plain one-window plan.
+    NULL time should be filtered by the caller.  Pass ``bucket_ms=None`` for
+    the plain one-window plan.
+
+    With ``bucket_ms <= timeout_ms`` no gap inside a bucket can exceed the
+    timeout, so all rows of a bucket share a session and the rows themselves
+    need no window: the per-bucket first and last times come from a partial
+    aggregation, a small window over those bucket summaries numbers the
+    sessions, and the numbers are joined back on ``(keys, bucket)``.
     """
     keys = list(keys)
     if bucket_ms is None:
         return sessionize_single_window(df, keys, ts_col, timeout_ms, out_col)
+    if bucket_ms > timeout_ms:
+        raise ValueError("bucket_ms must not exceed timeout_ms")
 
     part = keys + ["__bkt"]
     rows = df.withColumn("__bkt", F.floor(F.col(ts_col) / F.lit(bucket_ms)))
-    w_in = Window.partitionBy(*part).orderBy(ts_col)
-    rows = rows.withColumn("__brk", gap_flag(F.col(ts_col), F.lag(ts_col).over(w_in), timeout_ms))
-    rows = rows.withColumn(
-        "__local",
-        F.sum("__brk").over(w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-    )
-
     summary = rows.groupBy(*part).agg(
-        F.min(ts_col).alias("__first"),
-        F.max(ts_col).alias("__last"),
-        F.sum("__brk").alias("__inner"),
+        F.min(ts_col).alias("__first"), F.max(ts_col).alias("__last")
     )
     w_key = Window.partitionBy(*keys).orderBy("__bkt")
     summary = summary.withColumn(
         "__entry", gap_flag(F.col("__first"), F.lag("__last").over(w_key), timeout_ms)
     )
-    summary = summary.withColumn(
-        "__base",
-        F.sum(F.col("__inner") + F.col("__entry")).over(
-            w_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-        - F.col("__inner"),
-    ).select(*part, "__base")
-
-    summary = summary.select([F.col(c).alias("__s_" + c) for c in part] + ["__base"])
+    summary = summary.select(
+        *[F.col(c).alias("__s_" + c) for c in part],
+        F.sum("__entry")
+        .over(w_key.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        .cast("int")
+        .alias(out_col),
+    )
     cond = [F.col(c).eqNullSafe(F.col("__s_" + c)) for c in part]
     joined = rows.join(summary, on=cond, how="inner")
-    return joined.withColumn(
-        out_col, (F.col("__base") + F.col("__local")).cast("int")
-    ).drop("__bkt", "__brk", "__local", "__base", *["__s_" + c for c in part])
+    return joined.drop("__bkt", *["__s_" + c for c in part])

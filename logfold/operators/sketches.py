@@ -1,0 +1,90 @@
+"""Heavy hitters in bounded memory (Misra-Gries summaries, then exact counts).
+
+Each Arrow batch of items is counted with pandas and cut to a Misra-Gries
+summary of ``counters`` entries: subtract the ``(counters + 1)``-th largest
+count from all and keep the positive ones.  Summed over all batches, an
+item's summary count underestimates its true count by at most
+``m / (counters + 1)`` where ``m`` is the number of items.  Items whose
+summed estimate reaches ``support * m - m / (counters + 1)`` are the
+candidates; since the estimates add up to at most ``m``, there are at most
+``1 / (support - 1 / (counters + 1))`` of them -- a bound that does not grow
+with the data -- so they are broadcast and counted exactly in a second pass.
+
+Memory per task is one Arrow batch of counts; the shuffle carries at most
+``counters`` rows per batch.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+_SUMMARY_SCHEMA = StructType(
+    [
+        StructField("item", StringType()),
+        StructField("c", LongType()),
+        StructField("total", LongType()),
+    ]
+)
+
+
+def _summaries(counters: int):
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            items = batch["item"]
+            counts = items.value_counts(sort=True, dropna=False)
+            if len(counts) > counters:
+                cut = int(counts.iloc[counters])
+                counts = counts.iloc[:counters] - cut
+                counts = counts[counts > 0]
+            out = pd.DataFrame(
+                {"item": counts.index.astype(object), "c": counts.values.astype("int64")}
+            )
+            out["total"] = 0
+            yield out
+            yield pd.DataFrame({"item": [None], "c": [0], "total": [len(items)]})
+
+    return summarize
+
+
+def heavy_hitters(
+    df: DataFrame,
+    col: str,
+    support: float = 0.01,
+    max_rows: int = 100,
+    counters: int = 1000,
+) -> DataFrame:
+    """Items of ``col`` holding at least ``support`` of all rows, counted exactly.
+
+    Returns ``col, n`` ordered by ``n`` descending, at most ``max_rows``
+    rows.  Requires ``support > 1 / (counters + 1)``.
+    """
+    if support <= 1.0 / (counters + 1):
+        raise ValueError("support must exceed 1 / (counters + 1)")
+    items = df.select(F.col(col).cast("string").alias("item"))
+    summary = items.mapInPandas(_summaries(counters), _SUMMARY_SCHEMA)
+    merged = summary.groupBy("item").agg(F.sum("c").alias("est"), F.sum("total").alias("m"))
+    m = merged.where(F.col("item").isNull()).select("m").first()
+    total = int(m["m"]) if m and m["m"] is not None else 0
+    if total == 0:
+        return df.select(F.col(col).cast("string").alias(col), F.lit(0).cast("bigint").alias("n")).limit(0)
+
+    floor_est = support * total - total / (counters + 1)
+    bound = math.ceil(1.0 / (support - 1.0 / (counters + 1)))
+    candidates = merged.where(F.col("item").isNotNull() & (F.col("est") >= floor_est)).select("item")
+    # The candidate list is at most ``bound`` rows by construction.
+    candidates = candidates.limit(bound + 1)
+    exact = (
+        items.join(F.broadcast(candidates), "item", "left_semi")
+        .groupBy("item")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") >= F.lit(support * total))
+    )
+    return exact.orderBy(F.col("n").desc(), F.col("item")).limit(max_rows).select(
+        F.col("item").alias(col), "n"
+    )
