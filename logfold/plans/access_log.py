@@ -195,8 +195,9 @@ def dedupe_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # DuckDB statement over the raw tables that states which fields a line
-# yields; the tests compare ``parse_access_log`` with it.
-PARSED_LINES_SQL = r"""
+# yields (plus the raw value last); the tests compare ``parse_access_log``
+# with it.
+PARSED_LINES_WITH_VALUE_SQL = r"""
 WITH m AS (
   SELECT file_id, line_no, value,
          regexp_extract(value,
@@ -206,7 +207,7 @@ WITH m AS (
            '(?s)([0-9]{1,3}(?:\.[0-9]{1,3}){3})[^\[]*\[([^\]]*)\] "([A-Z]+) ([^ ]+) ([^ ]+) ([0-9]+) ([0-9]+|-) ([^ ]+) (.*?)\r?\z') AS ok
   FROM log_lines),
 p AS (
-  SELECT file_id, line_no, ok,
+  SELECT file_id, line_no, value, ok,
          CASE WHEN ok THEN g.ip END AS ip,
          CASE WHEN ok THEN epoch_ms(try_strptime(g.tm, '%d/%b/%Y:%H:%M:%S %z')) END AS ts_ms,
          CASE WHEN ok THEN g.method END AS method,
@@ -222,10 +223,16 @@ SELECT file_id, line_no, ip, ts_ms, method, url, protocol, status, size, referre
        CASE WHEN NOT ok THEN 'no_match'
             WHEN method <> 'GET' THEN 'method'
             WHEN size_text = '-' THEN 'no_size'
-            WHEN ts_ms IS NULL THEN 'bad_time' END AS reason
+            WHEN ts_ms IS NULL THEN 'bad_time' END AS reason,
+       value
 FROM p
 """
 
+PARSED_LINES_SQL = (
+    "SELECT file_id, line_no, ip, ts_ms, method, url, protocol, status, size, referrer, "
+    "useragent, reason FROM (" + PARSED_LINES_WITH_VALUE_SQL + ")"
+)
+
 # DuckDB statement for the session job: valid lines numbered into sessions
 # per address with a 30-minute gap.
 SESSIONIZED_RECORDS_SQL = (
@@ -243,3 +250,43 @@ SELECT ip, "timestamp", url, referrer, useragent,
 FROM g
 """
 )
+
+# DuckDB statement for the rejected lines and their first reason.
+REJECTED_LINES_SQL = (
+    "WITH parsed AS ("
+    + PARSED_LINES_WITH_VALUE_SQL
+    + """)
+SELECT file_id, line_no, value, reason FROM parsed WHERE reason IS NOT NULL
+"""
+)
+
+# DuckDB statement for per-file line counts by outcome.
+INGEST_REPORT_SQL = (
+    "WITH parsed AS ("
+    + PARSED_LINES_SQL
+    + """),
+c AS (
+  SELECT file_id, count(*) AS n_lines,
+         count(*) FILTER (WHERE reason IS NULL) AS n_valid,
+         count(*) FILTER (WHERE reason = 'no_match') AS n_no_match,
+         count(*) FILTER (WHERE reason = 'method') AS n_method,
+         count(*) FILTER (WHERE reason = 'no_size') AS n_no_size,
+         count(*) FILTER (WHERE reason = 'bad_time') AS n_bad_time
+  FROM parsed GROUP BY file_id)
+SELECT f.file_id, f.path, f.host,
+       coalesce(n_lines, 0)::BIGINT AS n_lines, coalesce(n_valid, 0)::BIGINT AS n_valid,
+       coalesce(n_no_match, 0)::BIGINT AS n_no_match, coalesce(n_method, 0)::BIGINT AS n_method,
+       coalesce(n_no_size, 0)::BIGINT AS n_no_size, coalesce(n_bad_time, 0)::BIGINT AS n_bad_time
+FROM log_files f LEFT JOIN c USING (file_id)
+"""
+)
+
+# DuckDB statement for the earliest delivery of each line of each path.
+DEDUPED_LINES_SQL = """
+WITH w AS (
+  SELECT file_id, path FROM (
+    SELECT file_id, path, row_number() OVER (PARTITION BY path ORDER BY modified_at, file_id) AS r
+    FROM log_files) WHERE r = 1)
+SELECT DISTINCT w.path, l.line_no, l.file_id, l.value
+FROM log_lines l JOIN w USING (file_id)
+"""

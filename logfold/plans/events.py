@@ -78,3 +78,22 @@ def event_match_rate(
 ) -> DataFrame:
     cond = F.col("event_type") == "error" if condition is None else condition
     return match_rate(tables.events(spark, data_dir), cond, scale)
+
+
+# DuckDB statements stating the event results; the tests compare with them.
+SESSIONIZED_EVENTS_SQL = """
+WITH e AS (SELECT event_id, user_id, epoch_us(ts) // 1000 AS ts_ms FROM events
+           WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+g AS (SELECT *, CASE WHEN ts_ms - lag(ts_ms) OVER (PARTITION BY user_id ORDER BY ts_ms) > 1800000
+                     THEN 1 ELSE 0 END AS brk FROM e)
+SELECT event_id, user_id, ts_ms,
+       CAST(sum(brk) OVER (PARTITION BY user_id ORDER BY ts_ms
+                           RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS sessionid
+FROM g
+"""
+
+MATCH_RATE_SQL = """
+SELECT count(*) FILTER (WHERE event_type = 'error') AS hits, count(*) AS n,
+       CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE event_type = 'error'))::DOUBLE / count(*) END AS rate
+FROM events
+"""

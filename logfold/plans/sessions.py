@@ -212,3 +212,61 @@ def active_per_hour(records: DataFrame) -> DataFrame:
 
 def active_sessions_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return active_per_hour(sessionize_access_log(spark, data_dir))
+
+
+def _over_sessions(body: str) -> str:
+    from logfold.plans.access_log import SESSIONIZED_RECORDS_SQL
+
+    return "WITH s AS (" + SESSIONIZED_RECORDS_SQL + ")\n" + body
+
+
+# DuckDB statements for the per-session reports, over the session job's rows.
+SESSION_SUMMARY_SQL = _over_sessions("""
+SELECT ip, sessionid, min("timestamp") AS first_ts, max("timestamp") AS last_ts,
+       max("timestamp") - min("timestamp") AS duration_ms, count(*) AS n_requests,
+       count(DISTINCT url) AS n_urls
+FROM s GROUP BY ip, sessionid
+""")
+
+SESSION_URL_PATHS_SQL = _over_sessions("""
+SELECT ip, sessionid, list(url ORDER BY "timestamp", url) AS urls FROM s GROUP BY ip, sessionid
+""")
+
+SESSION_LENGTHS_SQL = _over_sessions("""
+SELECT n_requests, count(*) AS n_sessions
+FROM (SELECT count(*) AS n_requests FROM s GROUP BY ip, sessionid) GROUP BY n_requests
+""")
+
+ADDRESS_ACTIVITY_SQL = _over_sessions("""
+SELECT ip, count(DISTINCT sessionid) AS n_sessions, count(*) AS n_requests,
+       min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM s GROUP BY ip
+""")
+
+BOUNCE_RATE_SQL = _over_sessions("""
+SELECT count(*) FILTER (WHERE k = 1) AS hits, count(*) AS n,
+       CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE k = 1))::DOUBLE / count(*) END AS rate
+FROM (SELECT count(*) AS k FROM s GROUP BY ip, sessionid)
+""")
+
+LANDING_EXIT_SQL = _over_sessions("""
+, o AS (
+  SELECT ip, sessionid, url,
+         row_number() OVER (PARTITION BY ip, sessionid ORDER BY "timestamp", url) AS a,
+         row_number() OVER (PARTITION BY ip, sessionid ORDER BY "timestamp" DESC, url DESC) AS b
+  FROM s)
+SELECT url, count(*) FILTER (WHERE a = 1) AS n_landing, count(*) FILTER (WHERE b = 1) AS n_exit
+FROM o WHERE a = 1 OR b = 1 GROUP BY url
+""").replace(")\n, o AS", "),\no AS")
+
+PAGE_TRANSITIONS_SQL = _over_sessions("""
+, o AS (
+  SELECT url, lag(url) OVER (PARTITION BY ip, sessionid ORDER BY "timestamp", url) AS prev FROM s)
+SELECT prev AS from_url, url AS to_url, count(*) AS n FROM o WHERE prev IS NOT NULL GROUP BY 1, 2
+""").replace(")\n, o AS", "),\no AS")
+
+ACTIVE_SESSIONS_SQL = _over_sessions("""
+, b AS (SELECT min("timestamp") AS f, max("timestamp") AS l FROM s GROUP BY ip, sessionid),
+h AS (SELECT unnest(range(f // 3600000, l // 3600000 + 1)) AS h FROM b)
+SELECT make_timestamp(h * 3600000 * 1000) AS hour_start, count(*) AS n_active FROM h GROUP BY h
+""").replace(")\n, b AS", "),\nb AS")

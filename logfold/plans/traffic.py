@@ -19,7 +19,9 @@ from logfold.operators.ranking import top_k
 from logfold.plans.access_log import parse_lines, valid_records
 from logfold.sources import tables
 
-SERVER_ERROR = (F.col("status") >= 500) & (F.col("status") <= 599)
+def server_error() -> F.Column:
+    """True for a 5xx status."""
+    return (F.col("status") >= 500) & (F.col("status") <= 599)
 
 
 def valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +59,7 @@ def status_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_rate_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = timed_rows(spark, data_dir)
     agg = rows.groupBy(bucket_start(F.col("ts_ms"), HOUR_MS).alias("hour_start")).agg(
-        F.count_if(SERVER_ERROR).alias("hits"), F.count(F.lit(1)).alias("n")
+        F.count_if(server_error()).alias("hits"), F.count(F.lit(1)).alias("n")
     )
     return agg.select("hour_start", "hits", "n", (F.col("hits") / F.col("n")).cast("double").alias("rate"))
 
@@ -117,7 +119,7 @@ def urls_per_address(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_hotspot_urls(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     rows = timed_rows(spark, data_dir)
     per_url = rows.groupBy("url").agg(
-        F.count_if(SERVER_ERROR).alias("n_errors"), F.count(F.lit(1)).alias("n")
+        F.count_if(server_error()).alias("n_errors"), F.count(F.lit(1)).alias("n")
     )
     hot = per_url.where(F.col("n_errors") > 0).withColumn(
         "rate", (F.col("n_errors") / F.col("n")).cast("double")
@@ -285,3 +287,105 @@ def stream_access_sessions_batch(
         F.max("timestamp").alias("session_end"),
         F.count(F.lit(1)).alias("n_requests"),
     ).select("ip", "session_start", "session_end", "n_requests")
+
+
+def _over_parsed(body: str) -> str:
+    from logfold.plans.access_log import PARSED_LINES_SQL
+
+    return "WITH parsed AS (" + PARSED_LINES_SQL + "),\nv AS (SELECT * FROM parsed WHERE reason IS NULL),\nt AS (SELECT * FROM parsed WHERE ts_ms IS NOT NULL)\n" + body
+
+
+# DuckDB statements for the traffic reports over parsed lines.
+TOP_URLS_SQL = _over_parsed("""
+SELECT row_number() OVER (ORDER BY n DESC, url)::INTEGER AS rank, url, n
+FROM (SELECT url, count(*) AS n FROM v GROUP BY url) ORDER BY n DESC, url LIMIT 100
+""")
+
+TOP_REFERRERS_SQL = _over_parsed("""
+SELECT row_number() OVER (ORDER BY n DESC, referrer)::INTEGER AS rank, referrer, n
+FROM (SELECT referrer, count(*) AS n FROM v WHERE referrer <> '"-"' GROUP BY referrer)
+ORDER BY n DESC, referrer LIMIT 50
+""")
+
+STATUS_COUNTS_HOURLY_SQL = _over_parsed("""
+SELECT make_timestamp(ts_ms // 3600000 * 3600000 * 1000) AS hour_start, status, count(*) AS n
+FROM t GROUP BY 1, 2
+""")
+
+ERROR_RATE_HOURLY_SQL = _over_parsed("""
+SELECT make_timestamp(ts_ms // 3600000 * 3600000 * 1000) AS hour_start,
+       count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS hits, count(*) AS n,
+       (count(*) FILTER (WHERE status BETWEEN 500 AND 599))::DOUBLE / count(*) AS rate
+FROM t GROUP BY 1
+""")
+
+BYTES_SERVED_HOURLY_SQL = _over_parsed("""
+SELECT make_timestamp(ts_ms // 3600000 * 3600000 * 1000) AS hour_start,
+       count(*) AS n_requests, coalesce(sum(size), 0)::BIGINT AS n_bytes
+FROM t GROUP BY 1
+""")
+
+BUSIEST_ADDRESS_MINUTES_SQL = _over_parsed("""
+, c AS (SELECT ip, make_timestamp(ts_ms // 60000 * 60000 * 1000) AS minute_start, count(*) AS n
+        FROM v GROUP BY 1, 2)
+SELECT row_number() OVER (ORDER BY n DESC, ip, minute_start)::INTEGER AS rank, ip, minute_start, n
+FROM c ORDER BY n DESC, ip, minute_start LIMIT 100
+""").replace("\n, c AS", ",\nc AS")
+
+DISTINCT_VISITORS_DAILY_SQL = _over_parsed("""
+SELECT (make_timestamp(ts_ms // 86400000 * 86400000 * 1000))::DATE AS day,
+       count(DISTINCT ip) AS n_visitors
+FROM v GROUP BY 1
+""")
+
+USER_AGENT_COUNTS_SQL = _over_parsed("""
+SELECT useragent, count(*) AS n_requests, count(DISTINCT ip) AS n_ips FROM v GROUP BY 1
+""")
+
+URLS_PER_ADDRESS_SQL = _over_parsed("""
+SELECT ip, list(url ORDER BY url) AS urls FROM v GROUP BY ip
+""")
+
+ERROR_HOTSPOT_URLS_SQL = _over_parsed("""
+, c AS (SELECT url, count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS n_errors, count(*) AS n
+        FROM t GROUP BY url)
+SELECT row_number() OVER (ORDER BY n_errors DESC, url)::INTEGER AS rank, url, n_errors, n,
+       n_errors::DOUBLE / n AS rate
+FROM c WHERE n_errors > 0 ORDER BY n_errors DESC, url LIMIT 20
+""").replace("\n, c AS", ",\nc AS")
+
+NEW_RETURNING_SQL = _over_parsed("""
+, d AS (SELECT DISTINCT ip, (make_timestamp(ts_ms // 86400000 * 86400000 * 1000))::DATE AS day FROM v),
+f AS (SELECT ip, min(day) AS first_day FROM d GROUP BY ip)
+SELECT day, count(*) FILTER (WHERE day = first_day) AS n_new,
+       count(*) FILTER (WHERE day > first_day) AS n_returning
+FROM d JOIN f USING (ip) GROUP BY day
+""").replace("\n, d AS", ",\nd AS")
+
+LATE_LOG_LINES_SQL = _over_parsed("""
+, m AS (
+  SELECT file_id, line_no, ip, ts_ms,
+         max(ts_ms) OVER (PARTITION BY file_id ORDER BY line_no
+                          RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
+  FROM v)
+SELECT file_id, line_no, ip, ts_ms AS "timestamp", prev_max - ts_ms AS lag_ms
+FROM m WHERE prev_max - ts_ms > 3600000
+""").replace("\n, m AS", ",\nm AS")
+
+HOURLY_ANOMALIES_SQL = _over_parsed("""
+, c AS (SELECT ts_ms // 3600000 AS h, count(*) AS n FROM v GROUP BY 1),
+cal AS (SELECT unnest(range(min(h), max(h) + 1)) AS h FROM c),
+s AS (SELECT cal.h, coalesce(c.n, 0) AS n FROM cal LEFT JOIN c USING (h)),
+w AS (
+  SELECT h, n,
+         count(*) OVER (ORDER BY h ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING) AS k,
+         avg(n) OVER (ORDER BY h ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING) AS m,
+         stddev_pop(n) OVER (ORDER BY h ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING) AS sd
+  FROM s),
+z AS (
+  SELECT h, n, CASE WHEN k = 24 THEN m END AS mean, CASE WHEN k = 24 THEN sd END AS sd FROM w)
+SELECT make_timestamp(h * 3600000 * 1000) AS hour_start, n::BIGINT AS n, mean, sd,
+       CASE WHEN sd IS NOT NULL AND sd <> 0 THEN (n - mean) / sd END AS z,
+       coalesce(abs(CASE WHEN sd IS NOT NULL AND sd <> 0 THEN (n - mean) / sd END) > 3, false) AS anomaly
+FROM z
+""").replace("\n, c AS", ",\nc AS")

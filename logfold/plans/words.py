@@ -123,10 +123,10 @@ def top_words_approx(
 ) -> DataFrame:
     """Words holding at least ``support`` of all tokens, with their counts.
 
-    Candidates come from per-partition heavy-hitter summaries (Misra-Gries
-    with ``max_rows`` counters), whose merge keeps every word above the
-    support; the candidates -- at most ``max_rows`` per partition, a fixed
-    bound -- are then counted exactly with a broadcast semi-join.
+    Candidates come from Misra-Gries summaries of each Arrow batch, whose
+    sum keeps every word above the support; their number has a fixed bound
+    that does not grow with the data, so they are counted exactly with a
+    broadcast semi-join (see ``logfold.operators.sketches``).
     """
     from logfold.operators.sketches import heavy_hitters
 
@@ -143,3 +143,73 @@ def distinct_words_approx(spark: SparkSession, data_dir: str, rsd: float = 0.005
     lines = landed_lines(tables.landed_files(spark, data_dir))
     toks = lines.select(F.explode(line_tokens(F.col("line"))).alias("word"))
     return toks.agg(F.approx_count_distinct("word", rsd).cast("bigint").alias("n_est"))
+
+
+# DuckDB statements stating the text results; the tests compare with them.
+_TOKENS_OF = (
+    "CASE WHEN rtrim({l}, ' ') = '' AND {l} <> '' THEN []::VARCHAR[] "
+    "ELSE string_split(rtrim({l}, ' '), ' ') END"
+)
+
+LANDED_LINES_SQL = r"""
+WITH s AS (
+  SELECT path, content, regexp_split_to_array(content, '\r\n|\r|\n') AS parts FROM landed_files),
+t AS (
+  SELECT path, CASE WHEN content = '' OR regexp_matches(content, '[\r\n]$')
+                    THEN parts[1:len(parts) - 1] ELSE parts END AS lines FROM s)
+SELECT path, unnest(generate_series(1, len(lines)))::INTEGER AS line_no, unnest(lines) AS line
+FROM t WHERE len(lines) > 0
+"""
+
+WORD_COUNT_LANDED_SQL = (
+    "WITH ll AS (" + LANDED_LINES_SQL + "),\nw AS (SELECT unnest("
+    + _TOKENS_OF.format(l="line")
+    + ") AS word FROM ll)\nSELECT word, count(*) AS n FROM w GROUP BY word"
+)
+
+WORD_COUNT_DOCUMENTS_SQL = (
+    "WITH l AS (SELECT unnest(string_split(text, chr(10))) AS line FROM documents WHERE text IS NOT NULL),\n"
+    "w AS (SELECT unnest(" + _TOKENS_OF.format(l="line") + ") AS word FROM l)\n"
+    "SELECT word, count(*) AS n FROM w GROUP BY word"
+)
+
+_SOCKET_TOKENS_CTE = (
+    "st AS (SELECT seq, make_timestamp(epoch_us(received_at) // 10000000 * 10000000) AS batch_start, "
+    + _TOKENS_OF.format(l="value")
+    + " AS toks FROM socket_lines),\n"
+    "sp AS (SELECT seq, batch_start, unnest(generate_series(0, len(toks) - 1)) AS pos, unnest(toks) AS token "
+    "FROM st WHERE len(toks) > 0)\n"
+)
+
+TOKENIZED_SOCKET_SQL = "WITH " + _SOCKET_TOKENS_CTE + "SELECT seq, pos::INTEGER AS pos, token FROM sp"
+
+SOCKET_BATCH_COUNTS_SQL = (
+    "WITH " + _SOCKET_TOKENS_CTE + "SELECT batch_start, token AS word, count(*) AS n FROM sp GROUP BY 1, 2"
+)
+
+RUNNING_TOTALS_SQL = (
+    "WITH " + _SOCKET_TOKENS_CTE
+    + "SELECT token AS word, count(*) AS n_total, min(batch_start) AS first_batch, "
+    "max(batch_start) AS last_batch FROM sp GROUP BY 1"
+)
+
+TOP_WORDS_PER_BATCH_SQL = (
+    "WITH " + _SOCKET_TOKENS_CTE
+    + ", c AS (SELECT batch_start, token AS word, count(*) AS n FROM sp WHERE token <> '' GROUP BY 1, 2),\n"
+    "r AS (SELECT *, row_number() OVER (PARTITION BY batch_start ORDER BY n DESC, word) AS rank FROM c)\n"
+    "SELECT batch_start, rank::INTEGER AS rank, word, n FROM r WHERE rank <= 10"
+).replace("\n, c AS", ",\nc AS")
+
+WINDOWED_WORDS_SQL = (
+    "WITH " + _SOCKET_TOKENS_CTE
+    + ", x AS (SELECT s.token, epoch_us(l.received_at) AS us FROM sp s JOIN socket_lines l USING (seq)),\n"
+    "y AS (SELECT token, unnest(generate_series(us // 10000000 - 5, us // 10000000)) AS b FROM x)\n"
+    "SELECT make_timestamp(b * 10000000) AS window_start, token AS word, count(*) AS n FROM y GROUP BY 1, 2"
+).replace("\n, x AS", ",\nx AS")
+
+FILE_BATCH_COUNTS_SQL = (
+    "WITH ll AS (" + LANDED_LINES_SQL + "),\n"
+    "b AS (SELECT path, (row_number() OVER (ORDER BY modified_at, path) - 1)::BIGINT AS batch_id FROM landed_files),\n"
+    "w AS (SELECT b.batch_id, unnest(" + _TOKENS_OF.format(l="ll.line") + ") AS word FROM ll JOIN b USING (path))\n"
+    "SELECT batch_id, word, count(*) AS n FROM w GROUP BY 1, 2"
+)
