@@ -290,3 +290,22 @@ WITH w AS (
 SELECT DISTINCT w.path, l.line_no, l.file_id, l.value
 FROM log_lines l JOIN w USING (file_id)
 """
+
+
+def export_session_json(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Write the session records as JSON lines to ``folder`` and read them back.
+
+    Each line is one object with ``ip, timestamp, url, referrer, useragent,
+    sessionid``; numbers stay numbers and strings are JSON-escaped.
+    """
+    from logfold.functions.access_log import RECORD_SCHEMA
+
+    sinks.write_json_lines(sessionize_access_log(spark, data_dir), folder)
+    return spark.read.schema(RECORD_SCHEMA).json(folder).select(*RECORD_COLUMNS)
+
+
+def session_json_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The JSON-lines export, by default into a fresh folder of this run."""
+    from logfold.config import scratch_path
+
+    return export_session_json(spark, data_dir, folder or scratch_path(spark, "session-json"))

@@ -69,3 +69,18 @@ def test_query_matches_reference_sql(spark, name, scale):
     fn, sql = CASES[name]
     folder = data_dir(scale)
     assert_same_rows(fn(spark, folder), sql, folder)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_incremental_table_equals_full_rebuild(spark, scale):
+    from logfold.plans import incremental
+
+    folder = data_dir(scale)
+    df = incremental.sessionize_incremental(spark, folder)
+    assert_same_rows(df, access_log.SESSIONIZED_RECORDS_SQL, folder)
+
+
+def test_json_export_round_trip(spark, scratch):
+    folder = data_dir("odd")
+    df = access_log.export_session_json(spark, folder, scratch + "/json")
+    assert_same_rows(df, access_log.SESSIONIZED_RECORDS_SQL, folder)
