@@ -133,7 +133,7 @@ def piece_encoder(ranks: dict[bytes, int], pattern: str) -> PieceEncoder:
 
     def encode_pieces(pieces: list[bytes]) -> list[bytes]:
         texts = [piece.decode() for piece in pieces]
-        words = [[p] if t[1:].isalpha() and t[0] == " " else [w.encode() for w in split.findall(t)] for p, t in zip(pieces, texts)]
+        words = [[p] if p.isalpha() or t[1:].isalpha() and t[0] == " " else [w.encode() for w in split.findall(t)] for p, t in zip(pieces, texts)]
         distinct = list(set().union(*words))
         known = dict(zip(distinct, merges.encode(distinct)))
         return [known[each[0]] if len(each) == 1 else b"".join([known[w] for w in each]) for each in words]

@@ -20,7 +20,7 @@ def create(folder: str, ending: str):
     uri = f"{folder}/{uuid.uuid4().hex}{ending}"
     system, path = _located(uri)
     system.create_dir(path.rsplit("/", 1)[0], recursive=True)
-    return uri, system.open_output_stream(path)
+    return uri, system.open_output_stream(path, compression=None)
 
 
 def open_input(uri: str):

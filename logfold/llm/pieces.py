@@ -1,7 +1,8 @@
 """Encode texts piece by piece, frequent pieces only once.
 
-Byte-level tokenizers split a text before they merge, and never merge across
-a single space that stands between two visible characters.  Texts can
+Byte-level tokenizers split a text before they merge.  They never merge what
+stands before and behind a single space or line end between two visible
+characters, nor letters with signs other than apostrophes.  Texts can
 therefore be cut there, and the ids of a text are those of its pieces in
 order.  Pieces are found, looked up and put together in numpy.
 """
@@ -21,6 +22,10 @@ WIDE_SPACES = [
 KEY_BYTES = 23
 #: Ids of a remembered piece at most.
 KEY_IDS = 8
+_SIGN = np.zeros(256, bool)
+_SIGN[[*range(33, 39), *range(40, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = True
+_LETTER = np.zeros(256, bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
 _MASKS = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _MIX = np.array(0xD6E8FEB86659FD93, np.uint64)
 
@@ -33,7 +38,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where pieces start: at every text and at every space between visible characters."""
+    """Where pieces start: at every text and wherever its ids fall apart for certain."""
     space = (data == 32) | (data - np.uint8(9) < 5)
     leads = np.flatnonzero((data == 0xC2) | (data - np.uint8(0xE1) < 3))
     for wide in WIDE_SPACES if len(leads) else ():
@@ -42,14 +47,17 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
             at = at[data[at + i] == wide[i]]
         for i in range(len(wide)):
             space[at + i] = True
-    cut = data == 32
-    cut[1:] &= ~space[:-1]
-    cut[:-1] &= ~space[1:]
+    single = (data == 32) | (data == 10)
+    single[1:] &= ~space[:-1]
+    single[:-1] &= ~space[1:]
+    # A space or line end that closes a text has nothing visible behind it.
+    single[offsets[1:] - 1] = False
+    cut = single.copy()
+    cut[1:] |= single[:-1] & (data[:-1] == 10)
+    letter, sign = _LETTER[data], _SIGN[data]
+    cut[1:] |= letter[:-1] & sign[1:] | sign[:-1] & letter[1:]
     cut[offsets[-1] :] = False
     cut[offsets[:-1][np.diff(offsets) > 0]] = True
-    # A space that ends a text has no visible character behind it.
-    last = offsets[1:][np.diff(offsets) > 1] - 1
-    cut[last[data[last] == 32]] = False
     return np.flatnonzero(cut)
 
 

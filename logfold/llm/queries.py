@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logfold.config import scratch_path
-from logfold.llm import byte_pairs, languages, mixing, token_files, toxicity
+from logfold.llm import byte_pairs, languages, licenses, minhash, mixing, neighbours, simhash, token_files, toxicity, warc
 from logfold.sources.tables import read_table
 
 
@@ -17,6 +17,11 @@ def held_out(key: str = "doc_id") -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % 5 == 0
 
 
+def vocabulary_file(name: str, folder: str | None = None) -> str:
+    """Path of a tokenizer's file in ``folder``, by default that of the environment variable TOKENIZER_DIR."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document, learned from labelled ones that are not held out."""
     documents = read_table(spark, data_dir, "documents")
@@ -48,7 +53,7 @@ def document_token_files(spark: SparkSession, data_dir: str, tokenizers: str | N
     ``tokenizers`` is the folder of vocabulary files, by default the one in
     the environment variable TOKENIZER_DIR.
     """
-    with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+    with open(vocabulary_file("byte_bpe_50k.json", tokenizers), encoding="utf-8") as file:
         definition = file.read()
     documents = read_table(spark, data_dir, "documents")
     files = token_files.write_token_files(spark, documents, scratch_path(spark, "token-files"), definition, end_id=2)
@@ -66,7 +71,7 @@ def document_byte_pairs(spark: SparkSession, data_dir: str, tokenizers: str | No
     ``tokenizers`` is the folder of vocabulary files, by default the one in
     the environment variable TOKENIZER_DIR.
     """
-    ranks = byte_pairs.read_ranks(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    ranks = byte_pairs.read_ranks(vocabulary_file("byte_bpe_multi_50k.tiktoken", tokenizers))
     encoded = byte_pairs.encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), ranks)
     return byte_pairs.decode_ids(encoded.select("doc_id", "ids"), ranks).select(
         "doc_id",
@@ -74,3 +79,38 @@ def document_byte_pairs(spark: SparkSession, data_dir: str, tokenizers: str | No
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document and the group of near duplicates that it belongs to."""
+    groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    text = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return groups.select("doc_id", text.alias("fingerprint"), F.col("component").alias("component_id"))
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, read the archives back and list their records."""
+    pages = read_table(spark, data_dir, "pages")
+    return warc.read_archives(warc.write_archives(spark, pages, scratch_path(spark, "archives")))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(embeddings, F.col("vec_id") % 20 == 0, count=20)
+
+
+def end_replaced(text: str, following: str) -> str:
+    """``text`` with its last third replaced by the start of another text."""
+    count = len(text) // 3
+    return text[: len(text) - count] + following[:count]
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MinHash fingerprint of every document, and how it reacts to an edit and to another document."""
+    return minhash.compare_with_edits(read_table(spark, data_dir, "documents"), end_replaced)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return licenses.find_licenses(spark, read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")

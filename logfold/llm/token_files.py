@@ -13,6 +13,7 @@ that says where those begin:
 from __future__ import annotations
 
 import struct
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -145,10 +146,10 @@ def tokenizer_pieces(definition: str) -> PieceEncoder:
         out: list[bytes] = []
         mixed: list[int] = []
         for i, piece in enumerate(pieces):
-            # A space and letters are one word to the tokenizer: its model can take them at once.
-            if piece[:1] == b" " and piece[1:].decode().isalpha():
+            # Letters, with a space before them or not, are one word, which the model takes as it is.
+            if piece.isalpha() or piece[:1] == b" " and piece[1:].decode().isalpha():
                 tokens = model.tokenize(piece.decode("latin-1").translate(letters))
-                out.append(np.array([t.id for t in tokens], "<u4").tobytes())
+                out.append(array("I", [t.id for t in tokens]).tobytes())
             else:
                 out.append(b"")
                 mixed.append(i)
