@@ -90,7 +90,7 @@ def find_licenses(
     notices: dict[str, str] = NOTICES,
     threshold: float = 0.8,
 ) -> DataFrame:
-    """Add the phrases and notices found in each whole text.
+    """The phrases and notices found in each whole text, beside the other columns of ``df``.
 
     ``n_words`` counts the words, ``n_base`` the places of phrases;
     ``first_word`` and ``last_word`` are the word positions at which the
@@ -108,8 +108,13 @@ def find_licenses(
     pattern = F.lit(_phrase_pattern(phrases))
     hint = "(?i)" + "|".join(sorted({re.escape(phrase.split()[-1]) for phrase in phrases.values()}))
     places = F.when(whole.rlike(hint), F.regexp_extract_all(whole, pattern, F.lit(1))).otherwise(F.array().cast("array<string>"))
-    vocabulary = sorted({token for notice in notices.values() for token in _tokens(notice)})
-    least = min(math.ceil(threshold * len(_tokens(notice))) for notice in notices.values())
+    others = df.drop(text, *added).columns
+    wanted = [_tokens(notice) for notice in notices.values()]
+    vocabulary = sorted({token for tokens in wanted for token in tokens})
+    possible = F.lit(False)
+    for tokens in wanted:
+        shared = F.array_intersect("__known", F.array(*[F.lit(token) for token in tokens]))
+        possible = possible | (F.size(shared) >= math.ceil(threshold * len(tokens)))
     words = F.split(F.lower(whole), f"[^{_WORD}]+")
 
     scanned = df.drop(*added).withColumn("__places", places)
@@ -121,7 +126,7 @@ def find_licenses(
     plain = F.transform("__places", lambda place: F.lower(F.regexp_replace(place, f"[^{_WORD}]+", " ")))
     label_of = F.create_map(*[F.lit(x) for label, phrase in phrases.items() for x in (phrase, label)])
     scanned = scanned.select(
-        *df.drop(*added).columns,
+        *others,
         F.monotonically_increasing_id().alias("__row"),
         _words(whole).alias("n_words"),
         F.size("__places").cast("bigint").alias("n_base"),
@@ -131,8 +136,8 @@ def find_licenses(
         F.array_intersect(words, F.array(*[F.lit(token) for token in vocabulary])).alias("__known"),
         words.alias("__words"),
     )
-    # Only texts with enough words of a notice keep their words.
-    scanned = scanned.withColumn("__words", F.when(F.size("__known") >= least, F.col("__words")))
+    # Only texts with enough words of one notice keep their words.
+    scanned = scanned.withColumn("__words", F.when(possible, F.col("__words")))
     folder = scratch_path(spark, "license-scan")
     scanned.write.parquet(folder)
     scanned = spark.read.parquet(folder)
@@ -141,7 +146,7 @@ def find_licenses(
     join = lambda labels: F.array_join(F.array_sort(labels), ",")
     both = F.array_union("__base", F.coalesce("__labels", F.array().cast("array<string>")))
     return scanned.join(found, "__row", "left").select(
-        *df.drop(*added).columns,
+        *others,
         "n_words",
         "n_base",
         "first_word",

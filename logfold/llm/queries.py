@@ -113,4 +113,4 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """License phrases and notices in every document."""
-    return licenses.find_licenses(spark, read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+    return licenses.find_licenses(spark, read_table(spark, data_dir, "documents").select("doc_id", "text"))
