@@ -188,7 +188,7 @@ def decode_ids(df: DataFrame, ranks: dict[bytes, int], ids: str = "ids") -> Data
         starts = np.cumsum(sizes) - sizes
         letters = np.frombuffer(b"".join(tokens[rank] for rank in order), np.uint8)
         for batch in batches:
-            for part in slices(batch, ids):
+            for part in slices(batch, ids, 1 << 18):
                 lists = part.column(names.index(ids))
                 values = lists.flatten().to_numpy(zero_copy_only=False)
                 if len(values) and (values.min() < 0 or not sizes[values].all()):
