@@ -32,14 +32,15 @@ def pagerank(
     edges: DataFrame,
     node_col: str = "node",
     damping: float = 0.85,
-    rel_tol: float = 1e-5,
-    max_iter: int = 300,
+    rel_tol: float = 5e-5,
+    max_iter: int = 1000,
     checkpoint_every: int = 10,
 ) -> DataFrame:
     """Stationary PageRank of ``nodes`` (column ``node_col``) over ``edges``.
 
     ``edges`` has columns ``src, dst`` and should hold distinct pairs.
-    Returns ``node_col, rank``; ranks sum to 1.
+    Returns ``node_col, rank``; ranks sum to 1.  Raises an error when the
+    ranks have not settled after ``max_iter`` steps.
     """
     ensure_checkpoint_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -88,6 +89,8 @@ def pagerank(
             x = last_saved = new_x
             if delta is not None and delta < tol:
                 break
+            if step == max_iter:
+                raise RuntimeError(f"ranks still change by {delta} after {max_iter} steps; {tol} was asked for")
         else:
             x = new_x.persist()
             cached.append(x)

@@ -71,8 +71,8 @@ def sessionize(
     NULL time should be filtered by the caller.  Pass ``bucket_ms=None`` for
     the plain one-window plan.
 
-    With ``bucket_ms <= timeout_ms`` no gap inside a bucket can exceed the
-    timeout, so all rows of a bucket share a session and the rows themselves
+    Buckets are never wider than the timeout allows, so no gap inside a bucket
+    exceeds it: all rows of a bucket share a session and the rows themselves
     need no window: the per-bucket first and last times come from a partial
     aggregation, a small window over those bucket summaries numbers the
     sessions, and the numbers are joined back on ``(keys, bucket)``.
@@ -80,8 +80,8 @@ def sessionize(
     keys = list(keys)
     if bucket_ms is None:
         return sessionize_single_window(df, keys, ts_col, timeout_ms, out_col)
-    if bucket_ms > timeout_ms:
-        raise ValueError("bucket_ms must not exceed timeout_ms")
+    # Times are whole milliseconds: a bucket one wider than the timeout holds no larger gap.
+    bucket_ms = min(bucket_ms, timeout_ms + 1)
 
     part = keys + ["__bkt"]
     rows = df.withColumn("__bkt", F.floor(F.col(ts_col) / F.lit(bucket_ms)))

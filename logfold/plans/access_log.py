@@ -111,6 +111,18 @@ def sessionize_access_log_legacy_time(spark: SparkSession, data_dir: str) -> Dat
     return sessionize_lines(tables.log_lines(spark, data_dir), legacy_time=True)
 
 
+def legacy_session_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses with another number of sessions under the older time reading."""
+    counts = [
+        sessions.groupBy("ip").agg(F.count_distinct("sessionid").alias(name))
+        for sessions, name in (
+            (sessionize_access_log(spark, data_dir), "n_sessions"),
+            (sessionize_access_log_legacy_time(spark, data_dir), "n_sessions_legacy"),
+        )
+    ]
+    return counts[0].join(counts[1], "ip").where(F.col("n_sessions") != F.col("n_sessions_legacy"))
+
+
 def sessionize_by_address_and_agent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions keyed by address plus agent with a 10-minute timeout."""
     return sessionize_lines(

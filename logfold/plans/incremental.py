@@ -1,25 +1,16 @@
 """A session table kept equal to a full rebuild as log files keep arriving.
 
-The stored table (``<root>/data``) is the session job's records plus
-``file_id``, partitioned by ``part = pmod(xxhash64(ip), parts)``; the
-progress log and staging folders sit beside it under the same root.  A run takes delivered files not yet
-recorded in the progress log, and for every address partition those files
-touch it re-numbers the sessions of the partition's addresses from the
-stored rows plus the new rows -- late lines can renumber sessions written
-before, and those rows are replaced, not duplicated.  Untouched partitions
-are not read or written.
-
-Steps of a run, each safe to repeat:
-
-1. new rows = valid records of the pending files;
-2. old rows = stored rows of the touched partitions, minus rows of the
-   pending files (so a retried run does not count them twice);
-3. both are sessionized together and written to a staging folder;
-4. the touched partitions are replaced from staging (dynamic partition
-   overwrite), so the stored table stays readable between runs;
-5. the pending file ids are appended to the progress log.
-
-A run stopped anywhere before step 5 is simply run again.
+The rows are the session job's records plus ``file_id``, dealt over parts by
+address.  A run takes delivered files not yet in the table, and for every
+part that those files touch it numbers the sessions again from the stored
+rows plus the new ones, as late lines can renumber sessions written before.
+Untouched parts are neither read nor written.
+
+Nothing that is stored is ever changed.  A run writes the new parts to a
+folder of its own and then a new version: the files that it took, and last
+the list of the folders that now hold each part.  A version counts once that
+list is complete, so a run stopped at any point leaves the table as it was
+and is simply run again.
 """
 
 from __future__ import annotations
@@ -35,19 +26,32 @@ from logfold.plans.access_log import valid_records
 from logfold.sources import tables
 
 DEFAULT_PARTS = 64
+STORED = (
+    "ip string, timestamp bigint, url string, referrer string, useragent string, sessionid int, file_id bigint"
+)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _versions(spark: SparkSession, table: str) -> list[str]:
+    """Folders of all complete versions, oldest first."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/versions/*/parts/_SUCCESS")
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(str(s.getPath().getParent().getParent()) for s in system.globStatus(path) or [])
 
 
 def processed_files(spark: SparkSession, table: str) -> DataFrame:
-    progress = f"{table}/progress"
-    if not _exists(spark, progress):
+    """Files that the table holds."""
+    versions = _versions(spark, table)
+    if not versions:
         return spark.createDataFrame([], "file_id bigint")
-    return spark.read.parquet(progress).select("file_id")
+    return spark.read.schema("file_id bigint").parquet(*[f"{version}/files" for version in versions])
+
+
+def stored_parts(spark: SparkSession, table: str) -> dict[int, str]:
+    """Folder of each part in the newest version: one entry for each part at most."""
+    versions = _versions(spark, table)
+    if not versions:
+        return {}
+    return dict(spark.read.schema("part int, path string").parquet(f"{versions[-1]}/parts").collect())
 
 
 def pending_files(
@@ -77,11 +81,10 @@ def run_increment(
     parts: int = DEFAULT_PARTS,
 ) -> int:
     """Add pending files to the session table at ``table``; returns files added."""
-    run_id = uuid.uuid4().hex[:12]
-    pending = pending_files(spark, files, table, modified_up_to, max_files)
-    staging_ids = f"{table}/staging/ids-{run_id}"
-    pending.write.mode("overwrite").parquet(staging_ids)
-    pending = spark.read.parquet(staging_ids)
+    run = uuid.uuid4().hex[:12]
+    version = f"{table}/versions/{len(_versions(spark, table)):08d}-{run}"
+    pending_files(spark, files, table, modified_up_to, max_files).write.parquet(f"{version}/files")
+    pending = spark.read.parquet(f"{version}/files")
     n_files = pending.count()
     if n_files == 0:
         return 0
@@ -94,33 +97,25 @@ def run_increment(
     )
     # At most ``parts`` values, so collecting them is bounded.
     touched = [r["part"] for r in new_rows.select("part").distinct().collect()]
-    data = f"{table}/data"
-    has_table = _exists(spark, data)
+    stored = stored_parts(spark, table)
+    old_paths = [stored[p] for p in touched if p in stored]
     combined = new_rows
-    if has_table and touched:
-        old = (
-            spark.read.parquet(data)
-            .where(F.col("part").isin(touched))
-            .join(pending, "file_id", "left_anti")
-            .select("file_id", "ip", "timestamp", "url", "referrer", "useragent", "part")
-        )
+    if old_paths:
+        old = spark.read.schema(STORED).parquet(*old_paths).drop("sessionid").withColumn("part", part)
         combined = old.unionByName(new_rows)
+    data = f"{table}/data/{run}"
     numbered = sessionize(combined, ["ip"], "timestamp")
-    staging = f"{table}/staging/rows-{run_id}"
-    numbered.select(*RECORD_COLUMNS, "file_id", "part").write.mode("overwrite").parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("part")
-        .parquet(data)
-    )
-    pending.write.mode("append").parquet(f"{table}/progress")
+    numbered.select(*RECORD_COLUMNS, "file_id", "part").write.partitionBy("part").parquet(data)
+    now = stored | {p: f"{data}/part={p}" for p in touched}
+    spark.createDataFrame(sorted(now.items()), "part int, path string").coalesce(1).write.parquet(f"{version}/parts")
     return n_files
 
 
 def read_session_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(f"{table}/data").select(*RECORD_COLUMNS)
+    """The records of the newest complete version."""
+    paths = list(stored_parts(spark, table).values())
+    rows = spark.read.schema(STORED).parquet(*paths) if paths else spark.createDataFrame([], STORED)
+    return rows.select(*RECORD_COLUMNS)
 
 
 def sessionize_incremental(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:

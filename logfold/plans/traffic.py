@@ -168,11 +168,13 @@ def sample_log_lines(
 ) -> DataFrame:
     """A reproducible Bernoulli sample: each row kept with probability ``fraction``.
 
-    Sampling is per row inside each scan task, so it costs no shuffle and
-    the same seed over the same input gives the same rows.
+    A row's place in its file decides, hashed with ``seed``: equal rows are
+    drawn apart, the way in which a scan is split makes no difference, and
+    nothing is shuffled.
     """
     lines = tables.log_lines(spark, data_dir)
-    return lines.sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return lines.where(F.pmod(place, F.lit(1 << 40)) < int(fraction * (1 << 40)))
 
 
 def hourly_counts_filled(records: DataFrame, ts_col: str = "timestamp") -> DataFrame:

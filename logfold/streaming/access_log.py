@@ -21,7 +21,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from logfold.functions.access_log import with_parsed
 from logfold.functions.timeutil import MINUTE_MS, bucket_start
 from logfold.operators.sessions import DEFAULT_TIMEOUT_MS
-from logfold.streaming.runner import previous_state, state_path, write_batch
+from logfold.streaming.runner import ANY_AGE, previous_state, state_path, write_batch
 
 LINE_SCHEMA = StructType(
     [
@@ -46,6 +46,7 @@ def delivery_stream(spark: SparkSession, folder: str, files_per_batch: int = 1)
     return (
         spark.readStream.schema(LINE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", ANY_AGE)
         .parquet(folder)
         .select("*", F.col("_metadata.file_modification_time").alias("landed_at"))
     )

@@ -16,6 +16,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+#: File sources skip files much older than the newest one unless told otherwise;
+#: late deliveries keep their old modification times and must still be read.
+ANY_AGE = "36500d"
+
 
 def batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"

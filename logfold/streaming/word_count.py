@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logfold.functions.tokens import file_lines, line_tokens
-from logfold.streaming.runner import with_retries, write_batch
+from logfold.streaming.runner import ANY_AGE, with_retries, write_batch
 
 Preview = Callable[[DataFrame, int], None]
 
@@ -56,6 +56,7 @@ def file_word_count_stream(
         spark.readStream.format("text")
         .option("wholetext", "true")
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", ANY_AGE)
         .load(folder)
         .select("value", F.col("_metadata.file_modification_time").alias("mtime"))
     )

@@ -77,7 +77,7 @@ def test_session_boundaries(spark, bucket_ms):
 
 
 def test_five_line_log_with_offset(spark):
-    # Made-up lines: three addresses, a 40-minute and a 14-minute gap, offset -0800.
+    # Addresses and times of the sample log in FIXTURES.md, F1, with made-up pages and agents.
     times = ["04:02:26", "04:02:26", "04:02:28", "04:42:28", "04:56:28"]
     ips = ["12.34.56.78", "123.4.56.7", "123.45.67.89", "123.45.67.89", "123.45.67.89"]
     lines = [
