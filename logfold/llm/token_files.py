@@ -223,8 +223,8 @@ def read_token_files(files: DataFrame) -> DataFrame:
                 if rows:
                     yield _batch(rows)
 
-    # Each file is read by one task of its own.
-    spread = files.select("path", "start").repartition(F.col("path"))
+    # A fixed number of partitions keeps the short list of files from being read by a single task.
+    spread = files.select("path", "start").repartition(max(1, files.count()))
     return spread.mapInArrow(read, READ)
 
 

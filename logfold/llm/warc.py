@@ -157,4 +157,5 @@ def read_archives(files: DataFrame) -> DataFrame:
                 if rows:
                     yield batch(rows)
 
-    return files.select("path").repartition(F.col("path")).mapInArrow(read, schema)
+    # A fixed number of partitions keeps the short list of files from being read by a single task.
+    return files.select("path").repartition(max(1, files.count())).mapInArrow(read, schema)
