@@ -138,7 +138,7 @@ def piece_encoder(ranks: dict[bytes, int], pattern: str) -> PieceEncoder:
         known = dict(zip(distinct, merges.encode(distinct)))
         return [known[each[0]] if len(each) == 1 else b"".join([known[w] for w in each]) for each in words]
 
-    return PieceEncoder(encode_pieces)
+    return PieceEncoder(encode_pieces, slots=1 << 20)
 
 
 _encoders: dict[tuple[str, int], PieceEncoder] = {}
