@@ -21,6 +21,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Lines of a file that one task puts in order.
+LINE_BLOCK = 1 << 16
+
 
 def _null_safe_join(rows: DataFrame, summary: DataFrame, part: Sequence[str]) -> DataFrame:
     renamed = summary.select(
@@ -72,24 +75,23 @@ def with_previous(
 def with_running_max_before(
     df: DataFrame,
     keys: Sequence[str],
-    order_cols: Sequence[str],
+    order_col: str,
     value_col: str,
     bucket: Column,
     out_col: str,
 ) -> DataFrame:
     """Add ``out_col``: the largest ``value_col`` over rows strictly earlier.
 
-    "Earlier" is ``order_cols`` order within ``keys``; rows tied on all
-    order columns are treated as earlier than one another in an arbitrary
-    order, which only matters when tied rows carry different values.
-    NULL for the first row.  ``bucket`` must not decrease along the order.
+    Within ``keys``, rows are in order of ``bucket`` and then of the whole
+    number ``order_col``; rows that tie on both are not earlier than one
+    another.  NULL for the first row.
     """
-    keys, order_cols = list(keys), list(order_cols)
+    keys = list(keys)
     part = keys + ["__bkt"]
     rows = df.withColumn("__bkt", bucket)
-    w_in = Window.partitionBy(*part).orderBy(*order_cols)
+    w_in = Window.partitionBy(*part).orderBy(order_col)
     rows = rows.withColumn(
-        "__inmax", F.max(value_col).over(w_in.rowsBetween(Window.unboundedPreceding, -1))
+        "__inmax", F.max(value_col).over(w_in.rangeBetween(Window.unboundedPreceding, -1))
     )
     summary = rows.groupBy(*part).agg(F.max(value_col).alias("__bmax"))
     w_b = Window.partitionBy(*keys).orderBy("__bkt")
@@ -100,3 +102,29 @@ def with_running_max_before(
     return joined.withColumn(out_col, F.greatest("__inmax", "__before")).drop(
         "__bkt", "__inmax", "__before"
     )
+
+
+def line_block(col: str = "line_no") -> Column:
+    """Number of the block of ``LINE_BLOCK`` lines that a line belongs to."""
+    return F.floor(F.col(col) / F.lit(LINE_BLOCK))
+
+
+def with_lateness(
+    df: DataFrame, ts_col: str, limit_ms: int, largest_before: int | None = None
+) -> DataFrame:
+    """Flag rows ``late``: over ``limit_ms`` below the largest earlier time.
+
+    Files are read in order of ``modified_at`` and ``file_id``, each file by
+    ``line_no``.  ``largest_before`` is the largest time read before all rows.
+    """
+    flagged = with_running_max_before(
+        df,
+        keys=[],
+        order_col="line_no",
+        value_col=ts_col,
+        bucket=F.struct("modified_at", "file_id", line_block().alias("block")),
+        out_col="__largest",
+    )
+    before = F.greatest("__largest", F.lit(largest_before).cast("bigint"))
+    late = F.coalesce(before - F.col(ts_col) > limit_ms, F.lit(False))
+    return flagged.withColumn("late", late).drop("__largest")

@@ -22,6 +22,7 @@ from logfold.functions.access_log import RECORD_COLUMNS, REASONS, with_parsed
 from logfold.operators.sessions import DEFAULT_TIMEOUT_MS, sessionize
 from logfold.sources import sinks
 from logfold.sources import tables
+from logfold.sources.sinks import stored
 
 PARSED_COLUMNS = [
     "file_id",
@@ -96,8 +97,11 @@ def sessionize_lines(
     keys: tuple[str, ...] = ("ip",),
     timeout_ms: int = DEFAULT_TIMEOUT_MS,
 ) -> DataFrame:
-    """Raw lines to session-numbered records in the six-column schema."""
-    records = valid_records(lines.select("value"), legacy_time=legacy_time)
+    """Raw lines to session-numbered records in the six-column schema.
+
+    Numbering reads the records twice, so they are parsed once and stored.
+    """
+    records = stored(valid_records(lines.select("value"), legacy_time=legacy_time), "records")
     return sessionize_records(records, keys, timeout_ms).select(*RECORD_COLUMNS)
 
 
@@ -142,15 +146,19 @@ def run_session_job(
 
     Writes the records as Parquet at ``output_path`` (six-column schema),
     optionally the rejected lines with their reason at ``rejects_path`` and
-    the records as JSON lines at ``json_path``.  The records are written
-    once to Parquet and the JSON copy is read back from it, so the shuffle
-    and window run a single time.  Returns the stored records.
+    the records as JSON lines at ``json_path``.  The files are read and
+    parsed once, and the JSON copy comes from the stored records.  Returns
+    the stored records.
     """
     lines = sinks.read_text_lines(spark, input_path)
-    records = sessionize_lines(lines, legacy_time=legacy_time)
-    sinks.write_parquet(records, output_path)
+    rejected = F.col("reason").isNotNull()
+    parsed = parse_lines(lines, legacy_time=legacy_time).withColumn("timestamp", F.col("ts_ms"))
+    kept = [c for c in RECORD_COLUMNS if c != "sessionid"]
+    parsed = stored(parsed.select(*kept, "reason", F.when(rejected, F.col("value")).alias("value")), "parsed-lines")
+    records = sessionize_records(parsed.where(~rejected).select(*kept))
+    sinks.write_parquet(records.select(*RECORD_COLUMNS), output_path)
     if rejects_path is not None:
-        sinks.write_parquet(rejected_lines(lines), rejects_path)
+        sinks.write_parquet(parsed.where(rejected).select("value", "reason"), rejects_path)
     stored = spark.read.parquet(output_path)
     if json_path is not None:
         sinks.write_json_lines(stored, json_path)

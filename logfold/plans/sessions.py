@@ -18,6 +18,7 @@ from logfold.operators.pagerank import pagerank
 from logfold.operators.ranking import top_k_per_group
 from logfold.operators.sessions import DEFAULT_BUCKET_MS
 from logfold.plans.access_log import sessionize_access_log
+from logfold.sources.sinks import stored
 
 SESSION = ["ip", "sessionid"]
 
@@ -147,20 +148,25 @@ def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_pages(moves: DataFrame, k: int = 3) -> DataFrame:
-    """The ``k`` likeliest next pages of each page with their probabilities."""
-    w = Window.partitionBy("from_url")
-    probs = moves.withColumn("prob", F.col("n") / F.sum("n").over(w))
+    """The ``k`` likeliest next pages of each page with their probabilities.
+
+    ``moves`` is read twice.  Both the totals and the choice of the first
+    pages start before the shuffle, so a page with very many successors does
+    not reach one task whole.
+    """
+    totals = moves.groupBy("from_url").agg(F.sum("n").alias("total"))
+    probs = moves.join(totals, "from_url").withColumn("prob", F.col("n") / F.col("total"))
     ranked = top_k_per_group(probs, ["from_url"], [F.col("prob").desc(), F.col("to_url")], k)
     return ranked.select("from_url", "rank", "to_url", F.col("prob").cast("double"))
 
 
 def next_page_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return next_pages(transitions(sessionize_access_log(spark, data_dir)))
+    return next_pages(stored(transitions(sessionize_access_log(spark, data_dir)), "moves"))
 
 
 def url_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of pages over the distinct moves between different pages."""
-    moves = transitions(sessionize_access_log(spark, data_dir))
+    moves = stored(transitions(sessionize_access_log(spark, data_dir)), "moves")
     nodes = moves.select(F.col("from_url").alias("url")).union(
         moves.select(F.col("to_url").alias("url"))
     ).distinct()

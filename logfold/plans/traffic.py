@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logfold.functions.timeutil import HOUR_MS, MINUTE_MS, bucket_start, utc_day
-from logfold.operators.ordered import with_running_max_before
+from logfold.operators.ordered import line_block, with_lateness, with_running_max_before
 from logfold.operators.ranking import top_k
 from logfold.plans.access_log import parse_lines, valid_records
 from logfold.sources import tables
@@ -109,11 +109,13 @@ def user_agent_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def urls_per_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page each address requested, sorted, duplicates kept.
 
-    The list is the result itself, so each address's pages are gathered in
-    one row; the gathering is a partial aggregation merged once per address.
+    Requests are counted per page first, so only distinct pages are gathered
+    before the list, which is the result itself, is written out.
     """
-    rows = valid_rows(spark, data_dir)
-    return rows.groupBy("ip").agg(F.sort_array(F.collect_list("url")).alias("urls"))
+    counts = valid_rows(spark, data_dir).groupBy("ip", "url").agg(F.count(F.lit(1)).cast("int").alias("n"))
+    pages = F.sort_array(F.collect_list(F.struct("url", "n")))
+    repeated = F.flatten(F.transform(pages, lambda page: F.array_repeat(page["url"], page["n"])))
+    return counts.groupBy("ip").agg(repeated.alias("urls"))
 
 
 def error_hotspot_urls(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
@@ -147,16 +149,12 @@ def late_log_lines(spark: SparkSession, data_dir: str, limit_ms: int = 3_600_000
     """Valid rows written well after later-timed valid rows of the same file.
 
     ``prev_max`` is the largest time over valid rows of the file with a
-    smaller line number.  Copies of a row share a line number, so the frame
-    is a RANGE over ``line_no`` ending one line before the current one.
+    smaller line number.  A file is spread over tasks by blocks of lines.
     """
     rows = valid_rows(spark, data_dir).select("file_id", "line_no", "ip", "timestamp")
-    w = (
-        Window.partitionBy("file_id")
-        .orderBy("line_no")
-        .rangeBetween(Window.unboundedPreceding, -1)
+    with_prev = with_running_max_before(
+        rows, ["file_id"], "line_no", "timestamp", bucket=line_block(), out_col="prev_max"
     )
-    with_prev = rows.withColumn("prev_max", F.max("timestamp").over(w))
     late = with_prev.where(F.col("prev_max") - F.col("timestamp") > limit_ms)
     return late.select(
         "file_id", "line_no", "ip", "timestamp", (F.col("prev_max") - F.col("timestamp")).alias("lag_ms")
@@ -180,14 +178,16 @@ def sample_log_lines(
 def hourly_counts_filled(records: DataFrame, ts_col: str = "timestamp") -> DataFrame:
     """Requests per UTC hour, every hour from the first to the last, 0 if none.
 
-    Only the per-hour counts (one row per hour) meet the generated calendar.
+    Each hour with requests also yields the empty ones up to the next.
     """
     counts = records.groupBy(F.floor(F.col(ts_col) / HOUR_MS).alias("h")).agg(
         F.count(F.lit(1)).alias("n")
     )
-    span = counts.agg(F.min("h").alias("lo"), F.max("h").alias("hi"))
-    calendar = span.select(F.explode(F.sequence("lo", "hi")).alias("h"))
-    return calendar.join(counts, "h", "left").select("h", F.coalesce("n", F.lit(0)).alias("n"))
+    following = F.lead("h").over(Window.orderBy("h"))  # one row for each hour
+    hours = counts.where(F.col("h").isNotNull()).withColumn("last", F.coalesce(following - 1, F.col("h")))
+    return hours.select("n", F.posexplode(F.sequence("h", "last")).alias("i", "h")).select(
+        "h", F.when(F.col("i") == 0, F.col("n")).otherwise(0).alias("n")
+    )
 
 
 def hourly_traffic_anomalies(
@@ -221,32 +221,9 @@ def hourly_traffic_anomalies(
     )
 
 
-def with_stream_lateness(
-    rows: DataFrame, files: DataFrame, ts_col: str, limit_ms: int
-) -> DataFrame:
-    """Flag rows ``late``: over ``limit_ms`` below the largest earlier time.
-
-    Files are read in ``modified_at, file_id`` order and each file by
-    ``line_no``.  The per-row running maximum is computed per file, and the
-    maximum over all earlier files comes from a per-file summary, so no
-    single task sees the whole stream.
-    """
-    order = files.select(
-        "file_id",
-        F.row_number().over(Window.orderBy("modified_at", "file_id")).alias("file_pos"),
-    )
-    staged = rows.join(order, "file_id")
-    flagged = with_running_max_before(
-        staged,
-        keys=[],
-        order_cols=["file_pos", "line_no"],
-        value_col=ts_col,
-        bucket=F.col("file_pos"),
-        out_col="__max_before",
-    )
-    return flagged.withColumn(
-        "late", F.coalesce(F.col("__max_before") - F.col(ts_col) > limit_ms, F.lit(False))
-    ).drop("__max_before")
+def in_delivery_order(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """``rows`` with the ``modified_at`` of their file, which says when the file is read."""
+    return rows.join(files.select("file_id", "modified_at"), "file_id")
 
 
 def stream_status_counts_windowed_batch(
@@ -254,7 +231,7 @@ def stream_status_counts_windowed_batch(
 ) -> DataFrame:
     """Requests per status per minute of request time, rows over 2 h late ignored."""
     rows = timed_rows(spark, data_dir).select("file_id", "line_no", "ts_ms", "status")
-    flagged = with_stream_lateness(rows, tables.log_files(spark, data_dir), "ts_ms", limit_ms)
+    flagged = with_lateness(in_delivery_order(rows, tables.log_files(spark, data_dir)), "ts_ms", limit_ms)
     return (
         flagged.where(~F.col("late"))
         .groupBy(bucket_start(F.col("ts_ms"), MINUTE_MS).alias("window_start"), "status")
@@ -262,7 +239,6 @@ def stream_status_counts_windowed_batch(
     )
 
 
-
 def stream_parse_access_logs_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed record table the access-log stream builds, in one batch run."""
     return valid_rows(spark, data_dir).select(
@@ -281,7 +257,7 @@ def stream_access_sessions_batch(
     from logfold.operators.sessions import sessionize
 
     rows = valid_rows(spark, data_dir).select("file_id", "line_no", "ip", "timestamp")
-    flagged = with_stream_lateness(rows, tables.log_files(spark, data_dir), "timestamp", late_ms)
+    flagged = with_lateness(in_delivery_order(rows, tables.log_files(spark, data_dir)), "timestamp", late_ms)
     kept = flagged.where(~F.col("late"))
     sessions = sessionize(kept, ["ip"], "timestamp", timeout_ms=timeout_ms)
     return sessions.groupBy("ip", "sessionid").agg(

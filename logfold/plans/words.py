@@ -119,22 +119,23 @@ def top_words_per_batch(spark: SparkSession, data_dir: str, k: int = 10) -> Data
 
 
 def top_words_approx(
-    spark: SparkSession, data_dir: str, support: float = 0.01, max_rows: int = 100
+    spark: SparkSession, data_dir: str, support: float = 0.01, max_rows: int = 100, tracked: int = 10_000
 ) -> DataFrame:
-    """Words holding at least ``support`` of all tokens, with their counts.
+    """Words holding at least ``support`` of all tokens, with their estimated counts.
 
-    Candidates come from Misra-Gries summaries of each Arrow batch, whose
-    sum keeps every word above the support; their number has a fixed bound
-    that does not grow with the data, so they are counted exactly with a
-    broadcast semi-join (see ``logfold.operators.sketches``).
+    One pass with a frequent-items sketch of ``tracked`` words; an estimate is
+    never too low, and too high by less than a thousandth of all tokens.
     """
-    from logfold.operators.sketches import heavy_hitters
-
     toks = tables.socket_lines(spark, data_dir).select(
         F.explode(line_tokens(F.col("value"))).alias("word")
     )
-    return heavy_hitters(toks, "word", support=support, max_rows=max_rows).select(
-        "word", F.col("n").alias("n_est")
+    found = toks.agg(
+        F.expr(f"approx_top_k(word, {max_rows}, {tracked})").alias("top"), F.count(F.lit(1)).alias("m")
+    )
+    return (
+        found.select("m", F.inline("top"))
+        .where(F.col("count") >= support * F.col("m"))
+        .select(F.col("item").alias("word"), F.col("count").alias("n_est"))
     )
 
 

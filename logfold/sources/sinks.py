@@ -9,12 +9,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logfold.config import scratch_path
+
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write ``df`` as a Parquet table at ``path``."""
     df.write.mode(mode).parquet(path)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared scratch folder, for plans that read it several times."""
+    folder = scratch_path(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write ``df`` as JSON lines: one object per record, in column order.
 

@@ -1,9 +1,9 @@
 """Access-log streams: typed records, status counts per minute, closed sessions.
 
 Deliveries land in a folder, one file per delivered log file, holding its
-rows ``file_id, line_no, value``.  Files are taken oldest first; within a
-batch, rows are ordered by file modification time, ``file_id`` and
-``line_no``.
+rows ``file_id, line_no, value`` and the file's ``modified_at``.  Within a
+batch, rows are in order of ``modified_at``, ``file_id`` and ``line_no``,
+whatever the order in which they were read.
 
 Lateness follows the stream order exactly: a row is late when its time is
 more than the limit below the largest time among rows read before it.  The
@@ -16,18 +16,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from logfold.functions.access_log import with_parsed
 from logfold.functions.timeutil import MINUTE_MS, bucket_start
-from logfold.operators.sessions import DEFAULT_TIMEOUT_MS
-from logfold.streaming.runner import ANY_AGE, previous_state, state_path, write_batch
+from logfold.operators.ordered import with_lateness
+from logfold.operators.sessions import DEFAULT_BUCKET_MS, DEFAULT_TIMEOUT_MS
+from logfold.streaming.runner import ANY_AGE, StateTable, write_batch
 
 LINE_SCHEMA = StructType(
     [
         StructField("file_id", LongType()),
         StructField("line_no", IntegerType()),
         StructField("value", StringType()),
+        StructField("modified_at", TimestampType()),
     ]
 )
 MAX_STATE = StructType([StructField("max_ts", LongType())])
@@ -41,41 +43,25 @@ OPEN_SESSIONS = StructType(
 )
 
 
-def delivery_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Rows of delivered log files as a stream, with the file's landing time."""
-    return (
-        spark.readStream.schema(LINE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("maxFileAge", ANY_AGE)
-        .parquet(folder)
-        .select("*", F.col("_metadata.file_modification_time").alias("landed_at"))
-    )
-
-
-def _flag_late(batch: DataFrame, ts_col: str, carried, limit_ms: int) -> DataFrame:
-    """Flag rows over ``limit_ms`` below the largest earlier time (``late``).
+def delivery_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Rows of delivered log files as a stream.
 
-    The batch is a few files; its order is one window over the batch.
+    A batch takes all files that have landed since the last one, unless
+    ``files_per_batch`` limits it.
     """
-    w = Window.orderBy("landed_at", "file_id", "line_no").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.greatest(F.max(ts_col).over(w), F.lit(carried).cast("bigint"))
-    return batch.withColumn(
-        "late", F.coalesce(before - F.col(ts_col) > limit_ms, F.lit(False))
-    )
+    reader = spark.readStream.schema(LINE_SCHEMA).option("maxFileAge", ANY_AGE)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
-def _carried_max(spark: SparkSession, root: str, batch_id: int):
-    row = previous_state(spark, root, batch_id, MAX_STATE).agg(F.max("max_ts")).first()
-    return row[0] if row else None
+def _largest(df: DataFrame, col: str) -> int | None:
+    return df.agg(F.max(col)).first()[0]
 
 
-def _save_max(spark: SparkSession, root: str, batch_id: int, batch: DataFrame, ts_col: str, carried) -> int | None:
-    new_max = batch.agg(F.max(ts_col)).first()[0]
-    values = [v for v in (carried, new_max) if v is not None]
-    top = max(values) if values else None
-    spark.createDataFrame([(top,)], MAX_STATE).write.mode("overwrite").parquet(
-        state_path(root, batch_id)
-    )
+def _save_largest(state: StateTable, batch_id: int, batch: DataFrame, ts_col: str, carried: int | None) -> int | None:
+    top = max((v for v in (carried, _largest(batch, ts_col)) if v is not None), default=None)
+    state.save(state.spark.createDataFrame([(top,)], MAX_STATE), batch_id)
     return top
 
 
@@ -124,19 +110,20 @@ def status_counts_stream(
     to ``output/batch_id=N``; the table of windows is their sum
     (``status_counts_table``).
     """
+    largest = StateTable(spark, state_root, MAX_STATE)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = with_parsed(batch, "value").where(F.col("ts_ms").isNotNull())
-        parsed = parsed.select("landed_at", "file_id", "line_no", "ts_ms", "status").persist()
-        carried = _carried_max(spark, state_root, batch_id)
-        flagged = _flag_late(parsed, "ts_ms", carried, limit_ms)
+        parsed = parsed.select("modified_at", "file_id", "line_no", "ts_ms", "status").persist()
+        carried = _largest(largest.before(batch_id), "max_ts")
+        flagged = with_lateness(parsed, "ts_ms", limit_ms, carried)
         counts = (
             flagged.where(~F.col("late"))
             .groupBy(bucket_start(F.col("ts_ms"), MINUTE_MS).alias("window_start"), "status")
             .agg(F.count(F.lit(1)).alias("n"))
         )
         write_batch(counts, output, batch_id)
-        _save_max(spark, state_root, batch_id, parsed, "ts_ms", carried)
+        _save_largest(largest, batch_id, parsed, "ts_ms", carried)
         parsed.unpersist()
 
     return (
@@ -175,28 +162,29 @@ def session_stream(
     ``output/batch_id=N`` and leaves the state.  State holds only open
     sessions, bounded by the lateness limit.
     """
+    largest = StateTable(spark, state_root, MAX_STATE)
+    open_sessions = StateTable(spark, f"{state_root}/open", OPEN_SESSIONS)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = with_parsed(batch, "value").where(F.col("reason").isNull())
-        parsed = parsed.select("landed_at", "file_id", "line_no", "ip", "ts_ms").persist()
-        carried = _carried_max(spark, state_root, batch_id)
-        flagged = _flag_late(parsed, "ts_ms", carried, limit_ms)
-        fresh = flagged.where(~F.col("late")).select(
-            "ip",
-            F.col("ts_ms").alias("s"),
-            F.col("ts_ms").alias("e"),
-            F.lit(1).cast("bigint").alias("k"),
+        parsed = parsed.select("modified_at", "file_id", "line_no", "ip", "ts_ms").persist()
+        carried = _largest(largest.before(batch_id), "max_ts")
+        flagged = with_lateness(parsed, "ts_ms", limit_ms, carried)
+        # No gap inside a bucket exceeds the timeout, so its rows are one interval.
+        bucket = F.floor(F.col("ts_ms") / min(DEFAULT_BUCKET_MS, timeout_ms + 1))
+        fresh = (
+            flagged.where(~F.col("late"))
+            .groupBy("ip", bucket.alias("bucket"))
+            .agg(F.min("ts_ms").alias("s"), F.max("ts_ms").alias("e"), F.count(F.lit(1)).alias("k"))
+            .drop("bucket")
         )
-        open_prev = previous_state(spark, f"{state_root}/open", batch_id, OPEN_SESSIONS).select(
+        open_prev = open_sessions.before(batch_id).select(
             "ip",
             F.col("session_start").alias("s"),
             F.col("session_end").alias("e"),
             F.col("n_requests").alias("k"),
         )
-        # Intervals (open sessions) and points (new rows) merge when an
-        # item starts within the timeout of the furthest end before it.  A
-        # batch is a few files plus the open sessions, so a window per
-        # address is small here.
+        # An address has one interval for each bucket and open session here.
         items = fresh.unionByName(open_prev)
         w = Window.partitionBy("ip").orderBy("s", "e")
         reach = F.max("e").over(w.rowsBetween(Window.unboundedPreceding, -1))
@@ -213,12 +201,12 @@ def session_stream(
             .drop("sid")
             .persist()
         )
-        top = _save_max(spark, state_root, batch_id, parsed, "ts_ms", carried)
+        top = _save_largest(largest, batch_id, parsed, "ts_ms", carried)
         horizon = (top if top is not None else 0) - limit_ms - timeout_ms
         closed = merged.where(F.col("session_end") < horizon)
         still_open = merged.where(F.col("session_end") >= horizon)
         write_batch(closed, output, batch_id)
-        still_open.write.mode("overwrite").parquet(state_path(f"{state_root}/open", batch_id))
+        open_sessions.save(still_open, batch_id)
         merged.unpersist()
         parsed.unpersist()
 
@@ -232,4 +220,4 @@ def session_stream(
 
 def flush_open_sessions(spark: SparkSession, state_root: str) -> DataFrame:
     """Sessions still open in the newest state (for a final report at end of input)."""
-    return previous_state(spark, f"{state_root}/open", 1 << 62, OPEN_SESSIONS)
+    return StateTable(spark, f"{state_root}/open", OPEN_SESSIONS).newest()

@@ -15,6 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 #: File sources skip files much older than the newest one unless told otherwise;
 #: late deliveries keep their old modification times and must still be read.
@@ -38,28 +39,46 @@ def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame:
     return reader.parquet(root)
 
 
-def state_path(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/state/v={batch_id}"
-
-
-def previous_state(spark: SparkSession, root: str, batch_id: int, schema) -> DataFrame:
-    """The newest state version written by a batch before ``batch_id``."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    base = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/state")
-    fs = base.getFileSystem(conf)
-    best = -1
-    if fs.exists(base):
-        for status in fs.listStatus(base):
-            name = status.getPath().getName()
-            if name.startswith("v="):
-                v = int(name[2:])
-                ok = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-                if v < batch_id and v > best and ok:
-                    best = v
-    if best < 0:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(state_path(root, best))
+class StateTable:
+    """Rows carried from batch to batch, stored as one version for each batch.
+
+    A replayed batch reads the same version again.  Versions that this object
+    wrote and that no replay can need any more are removed, so storage stays
+    at the size of the state.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType | str):
+        self.spark, self.root, self.schema = spark, f"{root.rstrip('/')}/state", schema
+        self._written: list[int] = []
+
+    def _folder(self, version: int) -> tuple:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/v={version}")
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+
+    def before(self, batch_id: int) -> DataFrame:
+        """The newest complete version written by a batch before ``batch_id``."""
+        fs, path = self._folder(0)
+        found = fs.listStatus(path.getParent()) if fs.exists(path.getParent()) else []
+        versions = [int(status.getPath().getName()[2:]) for status in found if status.getPath().getName().startswith("v=")]
+        for version in sorted((v for v in versions if v < batch_id), reverse=True):
+            fs, path = self._folder(version)
+            if fs.exists(path.suffix("/_SUCCESS")):
+                return self.spark.read.schema(self.schema).parquet(path.toString())
+        return self.spark.createDataFrame([], self.schema)
+
+    def newest(self) -> DataFrame:
+        return self.before(1 << 62)
+
+    def save(self, df: DataFrame, batch_id: int) -> None:
+        """Store the state after ``batch_id``; the version before it is kept for a replay."""
+        df.write.mode("overwrite").parquet(f"{self.root}/v={batch_id}")
+        for version in [v for v in self._written if v < batch_id - 1]:
+            fs, path = self._folder(version)
+            fs.delete(path, True)
+            self._written.remove(version)
+        if batch_id not in self._written:
+            self._written.append(batch_id)
 
 
 def run_until_idle(query: StreamingQuery) -> None:

@@ -65,10 +65,11 @@ def file_word_count_stream(
     lines = files.select(F.explode(file_lines(F.col("value"))).alias("line"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = batch_word_counts(batch, "line", batch_id)
+        counts = batch_word_counts(batch, "line", batch_id).persist()
         write_batch(counts, output, batch_id)
         if preview is not None:
             preview(counts, batch_id)
+        counts.unpersist()
 
     writer = lines.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"processingTime": "10 seconds"}))
@@ -92,10 +93,11 @@ def socket_word_count_stream(
     lines = spark.readStream.format("socket").option("host", host).option("port", port).load()
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = batch_word_counts(batch, "value", batch_id)
+        counts = batch_word_counts(batch, "value", batch_id).persist()
         write_batch(counts, output, batch_id)
         if preview is not None:
             preview(counts, batch_id)
+        counts.unpersist()
 
     return (
         lines.writeStream.foreachBatch(on_batch)
