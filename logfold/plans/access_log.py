@@ -159,10 +159,10 @@ def run_session_job(
     sinks.write_parquet(records.select(*RECORD_COLUMNS), output_path)
     if rejects_path is not None:
         sinks.write_parquet(parsed.where(rejected).select("value", "reason"), rejects_path)
-    stored = spark.read.parquet(output_path)
+    written = spark.read.parquet(output_path)
     if json_path is not None:
-        sinks.write_json_lines(stored, json_path)
-    return stored
+        sinks.write_json_lines(written, json_path)
+    return written
 
 
 def ingest_report(lines: DataFrame, files: DataFrame) -> DataFrame:
