@@ -41,7 +41,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document; ``restored`` says whether they decode to its text."""
     ranks = byte_pairs.read_ranks(vocabulary_file("byte_bpe_multi_50k.tiktoken"))
-    decoded = byte_pairs.decode_ids(byte_pairs.encode_texts(docs, ranks), ranks)
+    decoded = byte_pairs.encode_and_decode(docs.select("doc_id", "text", "lang", "source"), ranks)
     restored = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return decoded.select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids", restored.alias("restored"))
 

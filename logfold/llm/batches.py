@@ -33,12 +33,14 @@ def add_columns(
     column: str,
     added: T.StructType,
     make: Callable[[], Callable[[pa.Array], list[pa.Array]]],
+    limit: int = SLICE_BYTES,
 ) -> DataFrame:
     """Append columns computed from ``column``.
 
     ``make`` runs once per task and returns the function that turns a slice
-    of ``column`` into one array for each field of ``added``.  Columns of
-    ``df`` with the name of an added one (in any case) are replaced.
+    of ``column``, about ``limit`` bytes or list items, into one array for
+    each field of ``added``.  Columns of ``df`` with the name of an added one
+    (in any case) are replaced.
     """
     new = {f.name.lower() for f in added}
     kept = [f for f in df.schema if f.name.lower() not in new]
@@ -49,9 +51,11 @@ def add_columns(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = make()
         for batch in batches:
-            for part in slices(batch, column):
+            for part in slices(batch, column, limit):
                 arrays = [part.column(i) for i in range(len(names))] + function(part.column(column))
                 yield pa.RecordBatch.from_arrays(arrays, names + [f.name for f in added])
+        # The worker stays alive for later tasks and need not hold on to free memory.
+        pa.default_memory_pool().release_unused()
 
     return source.mapInArrow(run, T.StructType(kept + list(added)))
 

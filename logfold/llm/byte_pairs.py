@@ -10,7 +10,7 @@ length are merged side by side in numpy, one merge of each per step.
 from __future__ import annotations
 
 import base64
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from logfold.llm.batches import add_columns, slices
+from logfold.llm.batches import add_columns
 from logfold.llm.pieces import PieceEncoder
 
 #: Contractions, words, numbers, other signs and white space, as the rank files expect them.
@@ -138,7 +138,7 @@ def piece_encoder(ranks: dict[bytes, int], pattern: str) -> PieceEncoder:
         known = dict(zip(distinct, merges.encode(distinct)))
         return [known[each[0]] if len(each) == 1 else b"".join([known[w] for w in each]) for each in words]
 
-    return PieceEncoder(encode_pieces, slots=1 << 20)
+    return PieceEncoder(encode_pieces, slots=1 << 18)
 
 
 _encoders: dict[tuple[str, int], PieceEncoder] = {}
@@ -152,21 +152,52 @@ def _shared(key: tuple[str, int], make: Callable[[], PieceEncoder]) -> PieceEnco
     return _encoders[key]
 
 
+def _text_encoder(ranks: dict[bytes, int], pattern: str, key: tuple[str, int]) -> Callable[[pa.Array], pa.Array]:
+    encoder = _shared(key, lambda: piece_encoder(ranks, pattern))
+
+    def encode(texts: pa.Array) -> pa.Array:
+        ids, offsets = encoder.encode(texts)
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.view(np.int32)))
+
+    return encode
+
+
+def _id_decoder(ranks: dict[bytes, int]) -> Callable[[pa.Array], pa.Array]:
+    tokens = {rank: token for token, rank in ranks.items()}
+    order = sorted(tokens)
+    sizes = np.zeros(order[-1] + 1, np.int64)
+    sizes[order] = [len(tokens[rank]) for rank in order]
+    starts = np.cumsum(sizes) - sizes
+    letters = np.frombuffer(b"".join(tokens[rank] for rank in order), np.uint8)
+
+    def decode(lists: pa.Array) -> pa.Array:
+        values = lists.flatten().to_numpy(zero_copy_only=False)
+        if len(values) and (values.min() < 0 or values.max() >= len(sizes) or not sizes[values].all()):
+            raise ValueError("an id is not in the vocabulary")
+        long = sizes[values]
+        ends = np.cumsum(long)
+        data = letters[np.repeat(starts[values] - (ends - long), long) + np.arange(long.sum())].tobytes()
+        counts = pa.compute.fill_null(pa.compute.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+        bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])].tolist()
+        return pa.array([data[a:b] if v else None for a, b, v in zip(bounds, bounds[1:], lists.is_valid().to_pylist())], pa.binary())
+
+    return decode
+
+
+def _key(ranks: dict[bytes, int], pattern: str) -> tuple[str, int]:
+    return pattern, hash(frozenset(ranks.items()))
+
+
 def encode_texts(df: DataFrame, ranks: dict[bytes, int], text: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Add ``ids``, the token ids of each whole text; an empty list for a null or empty one.
 
     No special tokens are recognised or added.
     """
-    key = (pattern, hash(frozenset(ranks.items())))
+    key = _key(ranks, pattern)
 
     def make():
-        encoder = _shared(key, lambda: piece_encoder(ranks, pattern))
-
-        def function(column: pa.Array) -> list[pa.Array]:
-            ids, offsets = encoder.encode(column)
-            return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.view(np.int32)))]
-
-        return function
+        encode = _text_encoder(ranks, pattern, key)
+        return lambda texts: [encode(texts)]
 
     return add_columns(df, text, IDS, make)
 
@@ -177,28 +208,28 @@ def decode_ids(df: DataFrame, ranks: dict[bytes, int], ids: str = "ids") -> Data
     An id outside the vocabulary raises an error.
     """
 
-    order = sorted(ranks.values())
-    tokens = {rank: token for token, rank in ranks.items()}
-    kept = df.drop("decoded")
-    names = kept.columns
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sizes = np.zeros(order[-1] + 1, np.int64)
-        sizes[order] = [len(tokens[rank]) for rank in order]
-        starts = np.cumsum(sizes) - sizes
-        letters = np.frombuffer(b"".join(tokens[rank] for rank in order), np.uint8)
-        for batch in batches:
-            for part in slices(batch, ids, 1 << 18):
-                lists = part.column(names.index(ids))
-                values = lists.flatten().to_numpy(zero_copy_only=False)
-                if len(values) and (values.min() < 0 or not sizes[values].all()):
-                    raise ValueError("an id is not in the vocabulary")
-                long = sizes[values]
-                ends = np.cumsum(long)
-                data = letters[np.repeat(starts[values] - (ends - long), long) + np.arange(long.sum())].tobytes()
-                counts = pa.compute.fill_null(pa.compute.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
-                bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])].tolist()
-                decoded = [data[a:b] if v else None for a, b, v in zip(bounds, bounds[1:], lists.is_valid().to_pylist())]
-                yield pa.RecordBatch.from_arrays(part.columns + [pa.array(decoded, pa.binary())], names + ["decoded"])
-
-    return kept.mapInArrow(run, T.StructType(list(kept.schema) + list(DECODED)))
+    def make():
+        decode = _id_decoder(ranks)
+        return lambda lists: [decode(lists)]
+
+    return add_columns(df, ids, DECODED, make, limit=1 << 18)
+
+
+def encode_and_decode(df: DataFrame, ranks: dict[bytes, int], text: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """Add ``ids`` as ``encode_texts`` does and ``decoded`` as ``decode_ids`` does from them.
+
+    Both run in one Python worker for each task, which takes half the memory
+    of two calls in a row.
+    """
+    key = _key(ranks, pattern)
+
+    def make():
+        encode, decode = _text_encoder(ranks, pattern, key), _id_decoder(ranks)
+
+        def function(texts: pa.Array) -> list[pa.Array]:
+            ids = encode(texts)
+            return [ids, decode(ids)]
+
+        return function
+
+    return add_columns(df, text, T.StructType(list(IDS) + list(DECODED)), make, limit=1 << 18)

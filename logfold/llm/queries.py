@@ -72,8 +72,8 @@ def document_byte_pairs(spark: SparkSession, data_dir: str, tokenizers: str | No
     the environment variable TOKENIZER_DIR.
     """
     ranks = byte_pairs.read_ranks(vocabulary_file("byte_bpe_multi_50k.tiktoken", tokenizers))
-    encoded = byte_pairs.encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), ranks)
-    return byte_pairs.decode_ids(encoded.select("doc_id", "ids"), ranks).select(
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return byte_pairs.encode_and_decode(documents, ranks).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),

@@ -143,7 +143,9 @@ def test_byte_pairs_equal_the_library(table, rows, empty):
     assert len(done) == len(rows)
     for r in done:
         assert r.ids == library.encode_ordinary(texts[r.doc_id]) and bytes(r.decoded) == texts[r.doc_id].encode()
-    assert byte_pairs.encode_texts(empty, ranks).count() == 0
+    at_once = byte_pairs.encode_and_decode(table, ranks).select(*done[0].__fields__).collect()
+    assert sorted((r.doc_id, r.ids, r.decoded) for r in at_once) == sorted((r.doc_id, r.ids, r.decoded) for r in done)
+    assert byte_pairs.encode_and_decode(empty, ranks).count() == 0
     long = ["ab" * 700, "x" * 999 + "\n\n  y", "   ", "a\x85b c  d", "one,two .three\nfour\n five "]
     encoder = byte_pairs.piece_encoder(ranks, byte_pairs.SPLIT_PATTERN)
     for _ in range(2):  # the second time from memory
