@@ -76,22 +76,22 @@ def test_session_boundaries(spark, bucket_ms):
         assert [got[(k, i)] for i in range(len(ids))] == ids
 
 
-def test_five_line_log_with_offset(spark):
-    # Addresses and times of the sample log in FIXTURES.md, F1, with made-up pages and agents.
-    times = ["04:02:26", "04:02:26", "04:02:28", "04:42:28", "04:56:28"]
-    ips = ["12.34.56.78", "123.4.56.7", "123.45.67.89", "123.45.67.89", "123.45.67.89"]
+def test_log_with_offset(spark):
+    # Lines made up for this test; the last address pauses for 35 and then for 14 minutes.
+    times = ["09:15:10", "09:15:10", "09:15:40", "09:50:41", "10:05:00"]
+    ips = ["192.0.2.1", "192.0.2.15", "198.51.100.3", "198.51.100.3", "198.51.100.3"]
     lines = [
-        f'{ip} - - [09/Jan/2014:{t} -0800] "GET /p{i} HTTP/1.1" 200 10 "-" "ua"'
+        f'{ip} - - [03/Feb/2021:{t} -0500] "GET /p{i} HTTP/1.1" 200 10 "-" "ua"'
         for i, (ip, t) in enumerate(zip(ips, times))
     ]
     df = spark.createDataFrame([(v,) for v in lines], "value string")
     out = sorted((r["url"], r["timestamp"], r["sessionid"]) for r in sessionize_lines(df).collect())
     assert out == [
-        ("/p0", 1389268946000, 0),
-        ("/p1", 1389268946000, 0),
-        ("/p2", 1389268948000, 0),
-        ("/p3", 1389271348000, 1),
-        ("/p4", 1389272188000, 1),
+        ("/p0", 1612361710000, 0),
+        ("/p1", 1612361710000, 0),
+        ("/p2", 1612361740000, 0),
+        ("/p3", 1612363841000, 1),
+        ("/p4", 1612364700000, 1),
     ]
 
 
