@@ -23,8 +23,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_undetermined(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove documents without a recognisable language."""
-    found = languages.identify_languages(docs, languages.fit_language_model(docs))
+    """Remove documents without a recognisable language.
+
+    Where no document is labelled with one, only those without a letter go.
+    """
+    model = languages.fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = languages.identify_languages(docs, model)
     return found.where(F.col("lang_pred") != languages.UNDETERMINED).select(*docs.columns)
 
 

@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from logfold.llm.groups import connected_components
 from logfold.llm import (
     byte_pairs, languages, licenses, minhash, mixing, neighbours, simhash, token_files, toxicity, warc,
@@ -72,6 +73,12 @@ def test_languages_of_single_and_mixed_texts(spark, table, rows, empty):
     assert languages.identify_languages(empty, model).count() == 0
 
 
+def test_unlabelled_documents_keep_their_place_in_the_pipeline(spark, table, rows):
+    unlabelled = table.withColumn("lang", F.lit(None).cast("string"))
+    kept = {r.doc_id for r in corpus_pipeline.drop_undetermined(spark, unlabelled, "").collect()}
+    assert kept == {i for i, text, *_ in rows if any(map(str.isalpha, text or ""))}
+
+
 def test_toxicity_on_held_out_texts(spark, table):
     draw = random.Random(5)
     made = [(i, text_of(draw, lang := draw.choice(["aa", "bb"]), 60, i % 4 == 0), lang, int(i % 4 == 0)) for i in range(600)]
