@@ -6,7 +6,8 @@ set-similarity join: texts are cut into overlapping blocks, the tokens of a
 block are put in order from the rarest to the most frequent in the corpus,
 and a block meets a notice only if they share one of their first tokens, the
 block has enough tokens, and enough of them are left behind the shared one.
-Only DataFrame functions are used.
+A notice counts only if its words then stand there in order, with few edits,
+and with the words that tell its license from others.  Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -33,9 +34,18 @@ NOTICES = {
     "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
 
+#: Consecutive words without which a notice names another license, or none.
+DISTINCTIVE = {
+    "apache-2.0": "Apache License, Version 2.0",
+    "cc-by-nc-4.0": "BY-NC 4.0",
+    "gpl-3.0": "General Public License, version 3",
+    "mit": "MIT License",
+    "mpl-2.0": "Mozilla Public License, v. 2.0",
+}
+
 #: ASCII letters and digits and everything outside ASCII, as a Java character class.
 _WORD = r"0-9A-Za-z\x80-\x{10FFFF}"
-#: Words by which a block moves on; a block is twice as long, so no notice of up to this length is cut.
+#: Words by which a block moves on; a block is over twice as long, so no notice of up to this length is cut.
 STEP = 64
 
 
@@ -49,36 +59,60 @@ def _phrase_pattern(phrases: dict[str, str]) -> str:
     return f"(?i)(?<![{_WORD}])({each})(?![{_WORD}])"
 
 
+def _sequence(text: str) -> list[str]:
+    return re.findall(r"[0-9a-z]+", text.lower())
+
+
 def _tokens(text: str) -> list[str]:
-    return sorted(set(re.findall(r"[0-9a-z]+", text.lower())))
+    return sorted(set(_sequence(text)))
+
+
+def _fewest_edits(words: Column, letters: dict[str, str]) -> Column:
+    """Edits from the notice ``code`` to the most similar run of words that holds ``mark``, null without any.
+
+    Runs are as long as the notice or up to ``more`` words longer.  Words are
+    written as one letter each, so that strings can be compared.
+    """
+    letter_of = F.create_map(*[F.lit(x) for pair in letters.items() for x in pair])
+    written = F.array_join(F.transform(words, lambda word: F.coalesce(letter_of[word], F.lit("_"))), "")
+    starts, lengths = F.sequence(F.lit(1), F.lit(STEP)), F.sequence(F.length("code"), F.length("code") + F.col("more"))
+    runs = F.flatten(F.transform(starts, lambda start: F.transform(lengths, lambda length: F.substring(written, start, length))))
+    runs = F.filter(runs, lambda run: F.contains(run, F.col("mark")))
+    return F.array_min(F.transform(runs, lambda run: F.levenshtein(run, F.col("code"))))
 
 
-def _blocks_of_notices(scanned: DataFrame, notices: dict[str, str], threshold: float) -> DataFrame:
-    """Label and containment of each notice found in a block of a row of ``scanned``."""
+def _blocks_of_notices(scanned: DataFrame, notices: dict[str, str], distinctive: dict[str, str], threshold: float) -> DataFrame:
+    """Label and share of each notice found in a block of a row of ``scanned``."""
     spark = scanned.sparkSession
     wanted = {label: _tokens(text) for label, text in notices.items()}
     # One row for each token of the notices.
     counted = scanned.select(F.explode("__known").alias("token")).groupBy("token").count().collect()
     frequency = {token: 0 for tokens in wanted.values() for token in tokens} | {r[0]: r[1] for r in counted}
     order = sorted(frequency, key=lambda token: (frequency[token], token))
+    letters = {token: chr(0x4E00 + i) for i, token in enumerate(order)}
+    write = lambda text: "".join(letters[token] for token in _sequence(text))
     index = []
     for label, tokens in wanted.items():
         tokens.sort(key=order.index)
         need = math.ceil(threshold * len(tokens))
-        index += [(label, token, i, need, tokens) for i, token in enumerate(tokens[: len(tokens) - need + 1])]
-    schema = "label string, token string, i int, need int, notice array<string>"
+        code, mark = write(notices[label]), write(distinctive.get(label, ""))
+        more = len(code) - math.ceil(threshold * len(code))
+        index += [(label, token, i, need, tokens, code, mark, more) for i, token in enumerate(tokens[: len(tokens) - need + 1])]
+    schema = "label string, token string, i int, need int, notice array<string>, code string, mark string, more int"
     heads = F.broadcast(spark.createDataFrame(index, schema))  # as many rows as the notices have tokens
     least = min(row[3] for row in index)
 
     starts = F.sequence(F.lit(0), F.greatest(F.size("__words") - 1, F.lit(0)), F.lit(STEP))
     blocks = scanned.where(F.col("__words").isNotNull()).select("__row", "__words", F.explode(starts).alias("start"))
     ordered = F.array(*[F.lit(token) for token in order])
-    blocks = blocks.select("__row", F.array_intersect(ordered, F.slice("__words", F.col("start") + 1, 2 * STEP)).alias("block"))
+    blocks = blocks.select("__row", F.slice("__words", F.col("start") + 1, math.ceil((3 - threshold) * STEP)).alias("words"))
+    blocks = blocks.withColumn("block", F.array_intersect(ordered, "words"))
     blocks = blocks.where(F.size("block") >= least)
-    met = blocks.select("__row", "block", F.posexplode("block").alias("j", "token")).join(heads, "token")
+    met = blocks.select("__row", "words", "block", F.posexplode("block").alias("j", "token")).join(heads, "token")
     left_in_both = F.least(F.size("notice") - F.col("i"), F.size("block") - F.col("j"))
     met = met.where((F.size("block") >= F.col("need")) & (left_in_both >= F.col("need")))
-    share = F.size(F.array_intersect("block", "notice")) / F.size("notice")
+    met = met.where(F.size(F.array_intersect("block", "notice")) >= F.col("need"))
+    share = (F.length("code") - _fewest_edits(F.col("words"), letters)) / F.length("code")
     return met.select("__row", "label", share.alias("share")).where(F.col("share") >= threshold)
 
 
@@ -89,16 +123,20 @@ def find_licenses(
     phrases: dict[str, str] = PHRASES,
     notices: dict[str, str] = NOTICES,
     threshold: float = 0.8,
+    distinctive: dict[str, str] = DISTINCTIVE,
 ) -> DataFrame:
     """The phrases and notices found in each whole text, beside the other columns of ``df``.
 
     ``n_words`` counts the words, ``n_base`` the places of phrases;
     ``first_word`` and ``last_word`` are the word positions at which the
     first and last of those start, null without any.  ``base_labels`` names
-    the phrases, ``labels`` also the notices of which a block holds at least
-    ``threshold`` of the distinct words; both are sorted and comma-joined.
-    ``score`` is the largest share of a notice found in a block, 0 without
-    any.  A null text is an empty one.
+    the phrases, ``labels`` also the notices found; both are sorted and
+    comma-joined.  A notice is found where a run of words turns into it
+    by edits of at most ``1 - threshold`` of its words, with as large a
+    share of its distinct words nearby; the run must hold the words that
+    ``distinctive`` gives for the label, which are part of the notice.
+    ``score`` is the largest share of a notice left without edits, 0 without
+    any notice.  A null text is an empty one.
     """
     for label, notice in notices.items():
         if len(notice.split()) > STEP:
@@ -141,7 +179,7 @@ def find_licenses(
     folder = scratch_path(spark, "license-scan")
     scanned.write.parquet(folder)
     scanned = spark.read.parquet(folder)
-    found = _blocks_of_notices(scanned, notices, threshold).groupBy("__row")
+    found = _blocks_of_notices(scanned, notices, distinctive, threshold).groupBy("__row")
     found = found.agg(F.collect_set("label").alias("__labels"), F.max("share").alias("score"))
     join = lambda labels: F.array_join(F.array_sort(labels), ",")
     both = F.array_union("__base", F.coalesce("__labels", F.array().cast("array<string>")))

@@ -232,6 +232,23 @@ def test_license_phrases_and_notices(spark, table, rows, empty):
     assert licenses.find_licenses(spark, empty).count() == 0
 
 
+def test_license_notices_need_their_words_in_order(spark):
+    apache, gpl = licenses.NOTICES["apache-2.0"], licenses.NOTICES["gpl-3.0"]
+    # Invented sentences around the notices.
+    texts = {
+        f"Wir kommen mit dem Zug. Released yesterday. {apache}.": "apache,apache-2.0",
+        f"Er geht mit ihr. {gpl}.": "gpl,gpl-3.0",
+        gpl.replace("version 3", "version 2") + ". 3 files": "gpl",
+        "Licensed under CC BY 4.0": "",
+        "Licensed under the CC BY-NC 4.0": "cc-by-nc-4.0",
+        "x " * 62 + "Released under the MIT License": "mit",
+        "license MIT the under released": "",
+    }
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: r.labels for r in licenses.find_licenses(spark, table).collect()}
+    assert [found[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_archives_round_trip(spark, empty, scratch):
     draw = random.Random(8)
     pages = [(i, f"http://a.example/{i} ü\r\nX: y", text_of(draw, "bb", 50)) for i in range(60)]
