@@ -76,7 +76,9 @@ def _fewest_edits(words: Column, letters: dict[str, str]) -> Column:
     letter_of = F.create_map(*[F.lit(x) for pair in letters.items() for x in pair])
     written = F.array_join(F.transform(words, lambda word: F.coalesce(letter_of[word], F.lit("_"))), "")
     starts, lengths = F.sequence(F.lit(1), F.lit(STEP)), F.sequence(F.length("code"), F.length("code") + F.col("more"))
-    runs = F.flatten(F.transform(starts, lambda start: F.transform(lengths, lambda length: F.substring(written, start, length))))
+    cut = lambda text: F.flatten(F.transform(starts, lambda start: F.transform(lengths, lambda length: F.substring(text, start, length))))
+    # As a variable of a function the text is written once, not again for each run.
+    runs = F.element_at(F.transform(F.array(written), cut), 1)
     runs = F.filter(runs, lambda run: F.contains(run, F.col("mark")))
     return F.array_min(F.transform(runs, lambda run: F.levenshtein(run, F.col("code"))))
 
