@@ -104,6 +104,28 @@ def with_running_max_before(
     )
 
 
+def with_running_sum(
+    df: DataFrame, keys: Sequence[str], order_col: str, value_col: str, bucket: Column, out_col: str
+) -> DataFrame:
+    """Add ``out_col``: the sum of ``value_col`` up to and including each row.
+
+    Within ``keys``, rows are in order of ``bucket`` and then of ``order_col``,
+    which must not tie.
+    """
+    keys = list(keys)
+    part = keys + ["__bkt"]
+    rows = df.withColumn("__bkt", bucket)
+    w_in = Window.partitionBy(*part).orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("__insum", F.sum(value_col).over(w_in))
+    summary = rows.groupBy(*part).agg(F.sum(value_col).alias("__bsum"))
+    w_b = Window.partitionBy(*keys).orderBy("__bkt")
+    summary = summary.withColumn(
+        "__before", F.coalesce(F.sum("__bsum").over(w_b.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ).select(*part, "__before")
+    joined = _null_safe_join(rows, summary, part)
+    return joined.withColumn(out_col, F.col("__insum") + F.col("__before")).drop("__bkt", "__insum", "__before")
+
+
 def line_block(col: str = "line_no") -> Column:
     """Number of the block of ``LINE_BLOCK`` lines that a line belongs to."""
     return F.floor(F.col(col) / F.lit(LINE_BLOCK))

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from logfold.functions.timeutil import HOUR_MS, MINUTE_MS, bucket_start, utc_day
 from logfold.operators.ordered import line_block, with_lateness, with_running_max_before
 from logfold.operators.ranking import top_k
-from logfold.plans.access_log import parse_lines, valid_records
+from logfold.operators.rate_limit import blocked_by_rate_limit
+from logfold.plans.access_log import dedupe_lines, parse_lines, valid_records
 from logfold.sources import tables
+from logfold.sources.sinks import stored
 
 def server_error() -> F.Column:
     """True for a 5xx status."""
@@ -161,6 +163,19 @@ def late_log_lines(spark: SparkSession, data_dir: str, limit_ms: int = 3_600_000
     )
 
 
+def rate_limit_replay(spark: SparkSession, data_dir: str, limit: int = 20, span_ms: int = 600_000) -> DataFrame:
+    """Addresses that a limit of requests per span would block, and how often.
+
+    Every timed request counts, whatever its method or status, and a line
+    delivered again counts once.
+    """
+    lines = dedupe_lines(tables.log_lines(spark, data_dir), tables.log_files(spark, data_dir))
+    timed = parse_lines(lines.select("value")).where("ts_ms IS NOT NULL")
+    requests = stored(timed.groupBy("ip", "ts_ms").agg(F.count(F.lit(1)).alias("n")), "requests")
+    blocked = blocked_by_rate_limit(requests, "ip", "ts_ms", limit, span_ms)
+    return blocked.withColumnRenamed("first_blocked", "first_blocked_ts")
+
+
 def sample_log_lines(
     spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 20250303
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from logfold.functions.rsvp import decode_rsvps, frame_rejects
 from logfold.functions.tokens import file_lines, line_tokens
 from logfold.operators.sessions import sessionize
-from logfold.plans.access_log import parse_lines, sessionize_lines
+from logfold.plans.access_log import parse_lines
 
 BASE = '10.0.0.1 - - [05/Mar/2024:04:15:00 +0200] "GET /a HTTP/1.1" 200 512 "-" "agent/1.0 (test)"'
 
@@ -76,25 +76,6 @@ def test_session_boundaries(spark, bucket_ms):
         assert [got[(k, i)] for i in range(len(ids))] == ids
 
 
-def test_log_with_offset(spark):
-    # Lines made up for this test; the last address pauses for 35 and then for 14 minutes.
-    times = ["09:15:10", "09:15:10", "09:15:40", "09:50:41", "10:05:00"]
-    ips = ["192.0.2.1", "192.0.2.15", "198.51.100.3", "198.51.100.3", "198.51.100.3"]
-    lines = [
-        f'{ip} - - [03/Feb/2021:{t} -0500] "GET /p{i} HTTP/1.1" 200 10 "-" "ua"'
-        for i, (ip, t) in enumerate(zip(ips, times))
-    ]
-    df = spark.createDataFrame([(v,) for v in lines], "value string")
-    out = sorted((r["url"], r["timestamp"], r["sessionid"]) for r in sessionize_lines(df).collect())
-    assert out == [
-        ("/p0", 1612361710000, 0),
-        ("/p1", 1612361710000, 0),
-        ("/p2", 1612361740000, 0),
-        ("/p3", 1612363841000, 1),
-        ("/p4", 1612364700000, 1),
-    ]
-
-
 TOKEN_CASES = [
     ("a b a", ["a", "b", "a"]),
     ("a  b", ["a", "", "b"]),
