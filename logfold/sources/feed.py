@@ -1,74 +1,163 @@
 """A live message feed as a stream.
 
 The caller brings the client: a function that connects and yields messages.
-One connection receives; decoding and everything after it is distributed.
+One connection receives.  What it received is stored in a log folder before
+the stream hears of it, and tasks read it from there, so a stop loses nothing
+and only positions pass through the driver.
 """
 
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
+from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+
+from logfold.config import scratch_path
 
 FRAME_SCHEMA = "seq bigint, received_at timestamp, text string, data binary"
+_STORED = pa.schema([("seq", pa.int64()), ("received_at", pa.timestamp("us", "UTC")), ("text", pa.string()), ("data", pa.binary())])
+
+
+class Frame(NamedTuple):
+    """A message that brings its own number and time of arrival; both contents may be missing."""
+
+    seq: int
+    received_at: datetime
+    text: str | None
+    data: bytes | None
+
 
 #: Gets the number of messages received so far and yields the next ones: text,
-#: bytes, or ``None`` when nothing is waiting, which ends the batch.
-Client = Callable[[int], Iterator[str | bytes | None]]
+#: bytes, frames, or ``None`` when nothing is waiting, which ends the batch.
+Client = Callable[[int], Iterator[str | bytes | Frame | None]]
+
+
+class MessageLog:
+    """Batches of received messages, each in a file named after the position of its first one."""
+
+    def __init__(self, folder: str):
+        self.folder = folder
+
+    def _file(self, position: int) -> tuple[fs.FileSystem, str]:
+        system, path = fs.FileSystem.from_uri(self.folder)
+        return system, f"{path}/{position:020}.parquet"
+
+    def read(self, position: int) -> pa.Table | None:
+        system, path = self._file(position)
+        if system.get_file_info(path).type == fs.FileType.NotFound:
+            return None
+        with system.open_input_file(path) as file:
+            return pq.read_table(file)
+
+    def write(self, position: int, frames: list[Frame]) -> None:
+        """Store a batch; it appears whole or not at all."""
+        system, path = self._file(position)
+        folder = path.rsplit("/", 1)[0]
+        unfinished = f"{folder}/_{uuid.uuid4().hex}"
+        system.create_dir(folder, recursive=True)
+        with system.open_output_stream(unfinished) as file:
+            pq.write_table(pa.Table.from_pylist([f._asdict() for f in frames], _STORED), file)
+        system.move(unfinished, path)
+
+
+class Span(InputPartition):
+    """Messages from one position up to another."""
+
+    def __init__(self, start: int, end: int):
+        self.start, self.end = start, end
 
 
 def feed_stream(
-    spark: SparkSession, connect: Client, attempts: int = 3, wait_s: float = 1.0, batch_messages: int = 10_000
+    spark: SparkSession,
+    connect: Client,
+    attempts: int = 3,
+    wait_s: float = 1.0,
+    batch_messages: int = 10_000,
+    log: str | None = None,
 ) -> DataFrame:
     """Messages of a feed as a stream of ``seq, received_at, text, data``.
 
-    ``seq`` counts the messages from 0.  After an error the client connects
-    again, at most ``attempts`` times in a row, before the stream fails.
-    Messages missed while disconnected, or received but not yet processed at
-    a stop, come again only if the client can go back to the position it is
-    given.
+    ``seq`` counts the messages from 0 unless they bring their own number.
+    After an error the client connects again, at most ``attempts`` times in a
+    row, before the stream fails.  A restarted stream that gets the same
+    shared folder ``log`` repeats from there what it had received but not
+    processed.  Without one it asks the client for it again.  Messages sent
+    while disconnected come only if the client can go back to the position it
+    is given.
     """
+    log = log or scratch_path(spark, "feed")
+
+    def receive(messages: Iterator | None, position: int, count: int) -> tuple[list[Frame], Iterator | None]:
+        frames: list[Frame] = []
+        failures = 0
+        while len(frames) < count:
+            try:
+                if messages is None:
+                    messages = connect(position + len(frames))
+                message = next(messages, None)
+            except Exception:
+                failures += 1
+                if failures >= attempts:
+                    raise
+                messages = None
+                time.sleep(wait_s)
+                continue
+            if message is None:
+                break
+            failures = 0
+            if not isinstance(message, Frame):
+                text, data = (message, None) if isinstance(message, str) else (None, bytes(message))
+                message = Frame(position + len(frames), datetime.now(timezone.utc), text, data)
+            frames.append(message)
+        return frames, messages
 
-    class Reader(SimpleDataSourceStreamReader):
-        messages = None
+    class Reader(DataSourceStreamReader):
+        position = messages = None
 
         def initialOffset(self) -> dict:
             return {"seq": 0}
 
-        def read(self, start: dict) -> tuple[Iterator[tuple], dict]:
-            rows = self._receive(start["seq"], batch_messages, live=True)
-            return iter(rows), {"seq": start["seq"] + len(rows)}
-
-        def readBetweenOffsets(self, start: dict, end: dict) -> Iterator[tuple]:
-            return iter(self._receive(start["seq"], end["seq"] - start["seq"], live=False))
-
-        def _receive(self, position: int, count: int, live: bool) -> list[tuple]:
-            rows: list[tuple] = []
-            failures = 0
-            messages = self.messages if live else None
-            while len(rows) < count:
-                try:
-                    if messages is None:
-                        messages = connect(position + len(rows))
-                    message = next(messages, None)
-                except Exception:
-                    failures += 1
-                    if failures >= attempts:
-                        raise
-                    messages = None
-                    time.sleep(wait_s)
-                    continue
-                if message is None:
-                    break
-                failures = 0
-                text, data = (message, None) if isinstance(message, str) else (None, bytes(message))
-                rows.append((position + len(rows), datetime.now(timezone.utc), text, data))
-            if live:
-                self.messages = messages
-            return rows
+        def latestOffset(self) -> dict:
+            self.position = self.position or 0
+            # Received before a stop, but not yet seen by the stream.
+            stored = MessageLog(log).read(self.position)
+            if stored is not None:
+                self.position += stored.num_rows
+                return {"seq": self.position}
+            frames, self.messages = receive(self.messages, self.position, batch_messages)
+            if frames:
+                MessageLog(log).write(self.position, frames)
+                self.position += len(frames)
+            return {"seq": self.position}
+
+        def partitions(self, start: dict, end: dict) -> list[Span]:
+            # A restarted stream plans its last batch before it asks for new messages.
+            if self.position is None:
+                self.position = end["seq"]
+            return [Span(start["seq"], end["seq"])]
+
+        def read(self, partition: Span) -> Iterator[tuple]:
+            position = partition.start
+            while position < partition.end:
+                stored = MessageLog(log).read(position)
+                if stored is None:
+                    frames = receive(None, position, partition.end - position)[0]
+                else:
+                    frames = zip(*(column.to_pylist() for column in stored.columns))
+                found = 0
+                for found, frame in enumerate(frames, 1):
+                    yield tuple(frame)
+                if not found:
+                    raise RuntimeError(f"message {position} of the feed is neither stored nor sent again")
+                position += found
 
     class Feed(DataSource):
         @classmethod
@@ -78,7 +167,7 @@ def feed_stream(
         def schema(self) -> str:
             return FRAME_SCHEMA
 
-        def simpleStreamReader(self, schema) -> Reader:
+        def streamReader(self, schema) -> Reader:
             return Reader()
 
     spark.dataSource.register(Feed)

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logfold.functions.rsvp import decode_rsvps, frame_rejects, text_preset
+from logfold.functions.rsvp import Decoder, decode_rsvps, frame_rejects, rsvp_from_json, rsvp_from_utf8, text_preset, with_decoded
 from logfold.functions.timeutil import bucket_start
 from logfold.operators.ordered import with_running_max_before
+from logfold.plans.event_demand import CAPACITY, HEADCOUNTS, STANDING, answers_with_places, first_full, headcount_changes
 from logfold.plans.feed import distinct_answers, latest_answers, seq_block
-from logfold.streaming.runner import StateTable, write_batch
+from logfold.streaming.runner import KeyedState, StateTable, write_batch
 
 EVERY_SECOND = {"processingTime": "1 second"}
 ANSWERS = (
@@ -43,9 +44,68 @@ def store_rsvps(frames: DataFrame, output: str, rejects: str, progress: str, tri
     return _start(frames, on_batch, progress, trigger)
 
 
-def current_answers(spark: SparkSession, root: str) -> StateTable:
+def store_decoded(
+    frames: DataFrame,
+    output: str,
+    rejects: str,
+    progress: str,
+    text: Decoder = rsvp_from_json,
+    binary: Decoder = rsvp_from_utf8,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Append what the caller's decoders read to ``output`` and all other frames, with the reason, to ``rejects``.
+
+    Stored rows carry the frame's number, time of arrival and ``source``
+    (text or binary).  Both decoders return structs with the same fields.
+    """
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        decoded = with_decoded(batch, text, binary).persist()
+        source = F.when(F.col("text").isNotNull(), "text").otherwise("binary").alias("source")
+        kept = decoded.where("reject_reason IS NULL").select("seq", "received_at", source, "decoded.*").drop("reason")
+        write_batch(kept, output, batch_id)
+        rejected = decoded.where("reject_reason IS NOT NULL")
+        write_batch(rejected.select("seq", "received_at", F.col("reject_reason").alias("reason")), rejects, batch_id)
+        decoded.unpersist()
+
+    return _start(frames, on_batch, progress, trigger)
+
+
+def announce_full_events(
+    spark: SparkSession, frames: DataFrame, output: str, state: str, progress: str, capacity: int = CAPACITY, trigger: dict | None = None
+) -> StreamingQuery:
+    """Append each event to ``output`` once, in the batch in which its headcount first reaches ``capacity``.
+
+    The state holds the current answers and every event's headcount, and a
+    batch rewrites only the parts of it that its answers touch.
+    """
+    answers = KeyedState(spark, f"{state}/answers", STANDING, "rsvp_id")
+    events = KeyedState(spark, f"{state}/events", HEADCOUNTS, "event_id")
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        fresh = answers_with_places(batch).persist()
+        standing = answers.before(batch_id, fresh)
+        changes = headcount_changes(fresh, standing).persist()
+        known = events.before(batch_id, changes)
+        full = first_full(changes, capacity, known).persist()
+        write_batch(full, output, batch_id)
+
+        held = standing.columns
+        newest = standing.unionByName(fresh.select(*held)).groupBy("rsvp_id").agg(F.max(F.struct(*held[1:])).alias("a"))
+        answers.save(newest.select("rsvp_id", "a.*"), batch_id)
+        moved = changes.select("event_id", F.col("change").alias("headcount"), F.lit(False).alias("announced"))
+        told = full.select("event_id", F.lit(0).cast("bigint").alias("headcount"), F.lit(True).alias("announced"))
+        counts = known.unionByName(moved).unionByName(told).groupBy("event_id")
+        events.save(counts.agg(F.sum("headcount").alias("headcount"), F.max("announced").alias("announced")), batch_id)
+        for held_rows in (fresh, changes, full):
+            held_rows.unpersist()
+
+    return _start(frames, on_batch, progress, trigger)
+
+
+def current_answers(spark: SparkSession, root: str) -> KeyedState:
     """The table that ``merge_answers`` keeps: one row for each RSVP."""
-    return StateTable(spark, root, ANSWERS)
+    return KeyedState(spark, root, ANSWERS, "rsvp_id")
 
 
 def merge_answers(spark: SparkSession, frames: DataFrame, root: str, progress: str, trigger: dict | None = None) -> StreamingQuery:
@@ -53,7 +113,9 @@ def merge_answers(spark: SparkSession, frames: DataFrame, root: str, progress: s
     table = current_answers(spark, root)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        table.save(latest_answers(table.before(batch_id).unionByName(decode_rsvps(batch))), batch_id)
+        fresh = decode_rsvps(batch).persist()
+        table.save(latest_answers(table.before(batch_id, fresh).unionByName(fresh)), batch_id)
+        fresh.unpersist()
 
     return _start(frames, on_batch, progress, trigger)
 

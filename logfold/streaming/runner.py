@@ -13,7 +13,8 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -81,6 +82,64 @@ class StateTable:
             self._written.append(batch_id)
 
 
+class KeyedState:
+    """Rows carried from batch to batch in parts by ``key``; a batch reads and rewrites only parts it touches.
+
+    Each batch stores the touched parts as a version of its own, so a replayed
+    batch reads what it read before.  Of the parts that this object wrote,
+    those that no replay can need any more are removed.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, key: str, parts: int = 64):
+        self.spark, self.root, self.schema, self.key, self.parts = spark, root.rstrip("/"), schema, key, parts
+        self._written: dict[int, list[int]] = {}
+
+    def _path(self, name: str) -> tuple:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+
+    def _listed(self, name: str, prefix: str) -> list[int]:
+        fs, path = self._path(name)
+        names = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+        return [int(n[len(prefix) :]) for n in names if n.startswith(prefix)]
+
+    def _part(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.parts)).cast("int")
+
+    def _newest(self, batch_id: int) -> dict[int, int]:
+        """Version of each part before a batch."""
+        newest: dict[int, int] = {}
+        for version in sorted(v for v in self._listed("", "v=") if v < batch_id):
+            fs, done = self._path(f"v={version}/_SUCCESS")
+            if fs.exists(done):
+                newest |= dict.fromkeys(self._listed(f"v={version}", "part="), version)
+        return newest
+
+    def _read(self, versions: dict[int, int]) -> DataFrame:
+        if not versions:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.root}/v={v}/part={part}" for part, v in versions.items()])
+
+    def before(self, batch_id: int, touched: DataFrame) -> DataFrame:
+        """The parts that hold a key of ``touched``, as they were before a batch."""
+        parts = {row[0] for row in touched.select(self._part()).distinct().collect()}
+        return self._read({part: v for part, v in self._newest(batch_id).items() if part in parts})
+
+    def newest(self) -> DataFrame:
+        return self._read(self._newest(1 << 62))
+
+    def save(self, df: DataFrame, batch_id: int) -> None:
+        """Store the touched parts, each with all its rows."""
+        parted = df.withColumn("part", self._part()).repartition("part")
+        parted.write.mode("overwrite").partitionBy("part").parquet(f"{self.root}/v={batch_id}")
+        for part in self._listed(f"v={batch_id}", "part="):
+            versions = self._written.setdefault(part, [])
+            versions += [batch_id] if batch_id not in versions else []
+            while len(versions) > 1 and versions[1] < batch_id:
+                fs, path = self._path(f"v={versions.pop(0)}/part={part}")
+                fs.delete(path, True)
+
+
 def run_until_idle(query: StreamingQuery) -> None:
     """Wait for a query started with ``availableNow`` and surface its error."""
     query.awaitTermination()

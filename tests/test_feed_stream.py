@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import os
+from datetime import datetime, timezone
+
 import pytest
 from conftest import data_dir, rows_of
 from pyspark.sql import functions as F
 
 from logfold.functions.rsvp import decode_rsvps, frame_rejects
+from logfold.plans.event_demand import answers_with_places, first_full, headcount_changes
 from logfold.plans.feed import latest_answers, windowed_answer_counts
 from logfold.sources import tables
-from logfold.sources.feed import feed_stream
+from logfold.sources.feed import Frame, feed_stream
 from logfold.streaming import feed
+from logfold.streaming.runner import KeyedState
 
 
 @pytest.fixture(scope="module")
@@ -68,3 +73,77 @@ def test_preview_and_a_client_that_keeps_failing(spark, scratch):
     query = feed.preview_messages(feed_stream(spark, broken, attempts=2, wait_s=0), lambda top, _: None, f"{scratch}/2")
     with pytest.raises(Exception, match="no feed"):
         query.processAllAvailable()
+
+
+def test_full_events_are_announced_once(spark, scratch):
+    """An event that fills and empties within one batch, a changed answer, a move between events; made-up answers."""
+    answers = [(1, 1, "yes", 1, "a"), (2, 1, "yes", 0, "a"), (2, 2, "no", 0, "a"), (3, 1, "yes", 2, "b"), (1, 0, "no", 0, "a"),
+               (3, 5, "yes", 2, "a"), (4, 1, "yes", 0, "b"), (5, 1, "yes", 1, "b"), (2, 3, "yes", 0, "a"), (1, 1, "yes", 1, "a")]
+    text = '{{"rsvp_id":{},"mtime":{},"response":"{}","guests":{},"event":{{"event_id":"{}"}}}}'
+    messages = [text.format(*answer) for answer in answers]
+    frames = frames_of(spark, messages)
+    expected = {("a", 1, 3), ("b", 3, 3)}
+    assert {(r.event_id, r.seq, r.headcount) for r in first_full(headcount_changes(answers_with_places(frames)), 3).collect()} == expected
+    run_with_restart(
+        spark, messages, lambda frames: feed.announce_full_events(spark, frames, f"{scratch}/full", f"{scratch}/state", f"{scratch}/progress", 3)
+    )
+    assert sorted(map(tuple, spark.read.parquet(f"{scratch}/full").select("event_id", "seq", "headcount").collect())) == sorted(expected)
+
+
+def test_full_events_of_a_feed(spark, scratch, messages):
+    run_with_restart(
+        spark, messages, lambda frames: feed.announce_full_events(spark, frames, f"{scratch}/full", f"{scratch}/state", f"{scratch}/progress", 5)
+    )
+    expected = first_full(headcount_changes(answers_with_places(frames_of(spark, messages))), 5).drop("received_at")
+    assert expected.count() and rows_of(spark.read.parquet(f"{scratch}/full").drop("batch_id", "received_at")) == rows_of(expected)
+
+
+def test_frames_received_before_a_stop_are_not_lost(spark, scratch):
+    """The client cannot go back: what it sent once comes from the log after a restart."""
+    at = datetime(2024, 5, 1, tzinfo=timezone.utc)
+    stop = f"{scratch}/stop"
+
+    def client(position):
+        sent = f"{scratch}/sent"
+        first = len(open(sent).read()) if os.path.exists(sent) else 0
+        for i in range(first, 9):
+            with open(sent, "a") as file:
+                file.write("x")
+            yield Frame(10 * i, at, None if i % 3 == 0 else f"t{i}", b"b" if i == 3 else None)
+
+    def text(message):
+        failing = F.when(F.lit(os.path.exists(stop)), F.raise_error(F.lit("stopped")).cast("string"))
+        return F.struct(F.when(message == "t4", "unwanted").alias("reason"), F.coalesce(failing, F.upper(message)).alias("word"))
+
+    def binary(data):
+        return F.struct(F.lit(None).cast("string").alias("reason"), F.hex(data).alias("word"))
+
+    def start():
+        frames = feed_stream(spark, client, batch_messages=4, log=f"{scratch}/log")
+        return feed.store_decoded(frames, f"{scratch}/out", f"{scratch}/bad", f"{scratch}/progress", text, binary)
+
+    open(stop, "w").close()
+    with pytest.raises(Exception, match="stopped"):
+        start().processAllAvailable()
+    os.rename(stop, f"{stop}ped")
+    query = start()
+    query.processAllAvailable()
+    query.stop()
+    found = [tuple(r) for r in spark.read.parquet(f"{scratch}/out").select("seq", "source", "word").orderBy("seq").collect()]
+    assert found == [(10, "text", "T1"), (20, "text", "T2"), (30, "binary", "62"), (50, "text", "T5"), (70, "text", "T7"), (80, "text", "T8")]
+    bad = [tuple(r) for r in spark.read.parquet(f"{scratch}/bad").select("seq", "reason").orderBy("seq").collect()]
+    assert bad == [(0, "empty"), (40, "unwanted"), (60, "empty")]
+
+
+def test_small_batches_rewrite_only_their_parts(spark, scratch):
+    state = KeyedState(spark, scratch, "k bigint, n bigint", "k", parts=16)
+    everything = spark.range(200).select(F.col("id").alias("k"), F.lit(0).cast("bigint").alias("n"))
+    state.save(everything, 0)
+    for batch_id in (1, 2, 3):
+        one = spark.createDataFrame([(7, batch_id)], "k bigint, n bigint")
+        part = state.before(batch_id, one)
+        assert part.count() < 40
+        state.save(part.where("k <> 7").unionByName(one), batch_id)
+        assert len([f for f in os.listdir(f"{scratch}/v={batch_id}") if f.startswith("part=")]) == 1
+    expected = everything.where("k <> 7").unionByName(spark.createDataFrame([(7, 3)], "k bigint, n bigint"))
+    assert rows_of(KeyedState(spark, scratch, "k bigint, n bigint", "k", parts=16).newest()) == rows_of(expected)
