@@ -8,7 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logfold.config import scratch_path
-from logfold.llm import byte_pairs, languages, licenses, minhash, mixing, neighbours, simhash, token_files, toxicity, warc
+from logfold.llm import (
+    byte_pairs, languages, licenses, minhash, mixing, neighbours, packing, simhash, token_files, toxicity, warc, whitening,
+)
+from logfold.sources.sinks import stored
 from logfold.sources.tables import read_table
 
 
@@ -114,3 +117,20 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """License phrases and notices in every document."""
     return licenses.find_licenses(spark, read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Where every piece of every document stands in training sequences of 2048 tokens."""
+    with open(vocabulary_file("byte_bpe_50k.json", tokenizers), encoding="utf-8") as file:
+        definition = file.read()
+    documents = read_table(spark, data_dir, "documents")
+    pieces = packing.cut_documents(documents, scratch_path(spark, "pieces"), definition, end_id=0)
+    checked = pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens")
+    return packing.place_pieces(checked).select(
+        F.col("key").alias("doc_id"), "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings on the 16 leading components of their distinct rounded vectors."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"), lambda df: stored(df, "distinct-vectors"))
