@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from logfold.config import scratch_path
 from logfold.llm import (
-    byte_pairs, languages, licenses, minhash, mixing, neighbours, packing, simhash, token_files, toxicity, warc, whitening,
+    byte_pairs, languages, licenses, minhash, mixing, neighbours, packing, phrases, simhash, token_files, toxicity, warc, whitening,
 )
 from logfold.sources.sinks import stored
 from logfold.sources.tables import read_table
@@ -134,3 +134,8 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizers: str | None
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """All embeddings on the 16 leading components of their distinct rounded vectors."""
     return whitening.whiten(read_table(spark, data_dir, "embeddings"), lambda df: stored(df, "distinct-vectors"))
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return phrases.find_collocations(read_table(spark, data_dir, "documents"))
