@@ -7,7 +7,9 @@ block are put in order from the rarest to the most frequent in the corpus,
 and a block meets a notice only if they share one of their first tokens, the
 block has enough tokens, and enough of them are left behind the shared one.
 A notice counts only if its words then stand there in order, with few edits,
-and with the words that tell its license from others.  Only DataFrame functions are used.
+and with the words that tell its license from others.  Whole license texts of
+any length are found in the same way by blocks of their own length, see
+``license_templates``.  Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logfold.config import scratch_path
+from logfold.llm.license_templates import find_templates, possible_templates, read_templates
 
 #: Label and words of the phrases that are searched as they are.
 PHRASES = {"mit": "mit license", "apache": "apache license", "gpl": "general public license"}
@@ -126,23 +129,28 @@ def find_licenses(
     notices: dict[str, str] = NOTICES,
     threshold: float = 0.8,
     distinctive: dict[str, str] = DISTINCTIVE,
+    templates: dict[str, str] | None = None,
 ) -> DataFrame:
-    """The phrases and notices found in each whole text, beside the other columns of ``df``.
+    """The phrases, notices and license texts found in each whole text, beside the other columns of ``df``.
 
     ``n_words`` counts the words, ``n_base`` the places of phrases;
     ``first_word`` and ``last_word`` are the word positions at which the
     first and last of those start, null without any.  ``base_labels`` names
-    the phrases, ``labels`` also the notices found; both are sorted and
-    comma-joined.  A notice is found where a run of words turns into it
+    the phrases, ``labels`` also the notices and license texts found; both are
+    sorted and comma-joined.  A notice is found where a run of words turns into it
     by edits of at most ``1 - threshold`` of its words, with as large a
     share of its distinct words nearby; the run must hold the words that
     ``distinctive`` gives for the label, which are part of the notice.
-    ``score`` is the largest share of a notice left without edits, 0 without
-    any notice.  A null text is an empty one.
+    ``templates`` are license texts by label, those of the library unless
+    given; notices of more than ``STEP`` words are searched like them.
+    ``score`` is the largest share of a notice left without edits or of a
+    license text's pairs of words, 0 without any.  A null text is an empty one.
     """
-    for label, notice in notices.items():
-        if len(notice.split()) > STEP:
-            raise ValueError(f"the notice {label!r} has more than {STEP} words")
+    templates = dict(read_templates() if templates is None else templates)
+    long = {label: notice for label, notice in notices.items() if len(_sequence(notice)) > STEP}
+    # A label may have both a short notice and a whole text.
+    templates |= long
+    notices = {label: notice for label, notice in notices.items() if label not in long}
     added = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]
     whole = F.coalesce(F.col(text), F.lit(""))
     pattern = F.lit(_phrase_pattern(phrases))
@@ -176,13 +184,20 @@ def find_licenses(
         F.array_intersect(words, F.array(*[F.lit(token) for token in vocabulary])).alias("__known"),
         words.alias("__words"),
     )
-    # Only texts with enough words of one notice keep their words.
-    scanned = scanned.withColumn("__words", F.when(possible, F.col("__words")))
+    scanned = scanned.withColumn("__templates", possible_templates(F.col("__words"), templates, threshold))
+    # Only texts with enough words of one notice or license text keep their words.
+    scanned = scanned.withColumn("__short", possible)
+    scanned = scanned.withColumn("__words", F.when(F.col("__short") | (F.size("__templates") > 0), F.col("__words")))
     folder = scratch_path(spark, "license-scan")
     scanned.write.parquet(folder)
     scanned = spark.read.parquet(folder)
-    found = _blocks_of_notices(scanned, notices, distinctive, threshold).groupBy("__row")
-    found = found.agg(F.collect_set("label").alias("__labels"), F.max("share").alias("score"))
+    texts = scanned.where(F.size("__templates") > 0)
+    texts = texts.select(F.col("__row").alias("row"), F.col("__words").alias("words"), F.col("__templates").alias("possible"))
+    found = find_templates(texts, templates, threshold).withColumnRenamed("row", "__row")
+    if notices:
+        short = scanned.where("__short").drop("__templates", "__short")
+        found = found.unionByName(_blocks_of_notices(short, notices, distinctive, threshold))
+    found = found.groupBy("__row").agg(F.collect_set("label").alias("__labels"), F.max("share").alias("score"))
     join = lambda labels: F.array_join(F.array_sort(labels), ",")
     both = F.array_union("__base", F.coalesce("__labels", F.array().cast("array<string>")))
     return scanned.join(found, "__row", "left").select(
