@@ -49,11 +49,11 @@ def warc_record(key: int, url: str | None, payload: bytes, original: int | None,
 
 
 def build_dictionary(records: list[bytes], size: int = 1 << 16) -> bytes:
-    """A dictionary of at most ``size`` bytes; empty when the records are too few to build one."""
+    """A dictionary of at most ``size`` bytes; records too few to train one become the dictionary themselves."""
     try:
         return zstandard.train_dictionary(size, records, k=1024, d=8).as_bytes()
     except (zstandard.ZstdError, ValueError):
-        return b""
+        return b"".join(records)[-size:]
 
 
 def _read_headers(stream) -> dict[str, str] | None:
@@ -101,7 +101,7 @@ def write_archives(
     one with the largest key is kept in full and the others refer to it.  A
     null payload is an empty one; rows with a null key are left out, as a
     record needs an identity.  The dictionary comes from about
-    ``sample_rows`` records with payloads of up to ``sample_bytes``.
+    ``sample_rows`` records, of which long ones add their first ``sample_bytes``.
     """
     data = F.coalesce(F.col(payload).cast("binary"), F.lit(b""))
     rows = df.where(F.col(key).isNotNull()).select(F.col(key).cast("bigint").alias("key"), F.col(url).alias("url"), data.alias("payload"))
@@ -111,9 +111,9 @@ def write_archives(
     linked = rows.join(repeated, "digest", "left").select(
         "key", "url", "payload", F.when(F.col("original") != F.col("key"), F.col("original")).alias("original")
     )
-    short = rows.where(F.octet_length("payload") <= sample_bytes)
     share = min(1.0, sample_rows / max(1, df.count()))
-    sample = short.where(F.pmod(F.xxhash64("key"), F.lit(1 << 20)) < int(share * (1 << 20))).select("key", "url", "payload")
+    chosen = F.pmod(F.xxhash64("key"), F.lit(1 << 40)) < int(share * (1 << 40))
+    sample = rows.where(chosen).select("key", "url", F.substring("payload", 1, sample_bytes))
     dictionary = build_dictionary([warc_record(r[0], r[1], bytes(r[2]), None, date) for r in sample.collect()])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
