@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from logfold.config import scratch_path
 from logfold.llm.batches import add_columns, per_text, slices
-from logfold.llm.groups import Forest, connected_components, gather
+from logfold.llm.groups import connected_components, gather
 
 PERMUTATIONS = 64
 WORDS = 5
@@ -167,56 +167,120 @@ def compare_with_edits(df: DataFrame, edit: Callable[[str, str], str], key: str
     return ordered.mapInArrow(run, T.StructType([T.StructField(key, T.LongType()), *COMPARED]))
 
 
+MARKED = T.StructType([T.StructField("same", T.BinaryType()), T.StructField("bands", T.ArrayType(T.LongType()))])
+SETS = T.StructType([T.StructField("same", T.BinaryType()), T.StructField("shingles", T.ArrayType(T.IntegerType()))])
+#: Bits of the table that tells keys in candidate groups from most others.
+KEY_BITS = 1 << 26
+
+
+def _sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], pa.Array]:
+    """Shingles of each text, the offsets between them, their distinct values in order, and a digest of those."""
+    values, offsets = shingles([(t or "").encode("utf-8", "replace") for t in column.to_pylist()])
+    sets = [np.unique(values[a:b]) for a, b in zip(offsets, offsets[1:])]
+    return values, offsets, sets, pa.array([sha256(each.tobytes()).digest()[:16] for each in sets], pa.binary())
+
+
+def similar_sets(sets: list[np.ndarray], threshold: float) -> np.ndarray:
+    """For each set the first of those that it reaches over pairs with a Jaccard similarity of ``threshold``.
+
+    One set at a time is compared with all that are not yet reached, so a
+    group of copies takes one step however large it is.
+    """
+    sizes = np.array([len(each) for each in sets])
+    groups = np.full(len(sets), -1)
+    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    starts = np.cumsum(sizes) - sizes
+    inside = np.zeros(len(codes) + 1, np.int64)
+    for first in range(len(sets)):
+        if groups[first] >= 0:
+            continue
+        groups[first], waiting = first, [first]
+        rest = np.flatnonzero(groups < 0)
+        while waiting and len(rest):
+            one = waiting.pop()
+            own = codes[starts[one] : starts[one] + sizes[one]]
+            inside[own] = 1
+            sums = np.concatenate([[0], np.cumsum(inside[codes])])
+            inside[own] = 0
+            shared = sums[starts[rest] + sizes[rest]] - sums[starts[rest]]
+            # Two texts without shingles are alike.
+            near = shared >= threshold * (sizes[rest] + sizes[one] - shared)
+            groups[rest[near]] = first
+            waiting += rest[near].tolist()
+            rest = rest[~near]
+    return groups
+
+
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.8, bands: int = 16) -> DataFrame:
     """``key`` and ``component``: the smallest key that a row reaches over near duplicates.
 
     Two texts are near duplicates if the Jaccard similarity of their
-    five-word shingles is at least ``threshold``; pairs are compared if one of
-    ``bands`` parts of their signatures agrees.  Texts with equal shingles
-    count as one; texts without words are near duplicates of each other.
+    five-word shingles is at least ``threshold``.  Texts of which one of
+    ``bands`` parts of the signatures agrees form candidate groups; only for
+    those are shingles read again, each once, and compared.  Texts with equal
+    shingles count as one; texts without words are near duplicates of each
+    other.  Rows with a null key name no group.
     """
     spark = df.sparkSession
-    added = T.StructType(
-        [T.StructField("shingles", T.ArrayType(T.LongType())), T.StructField("bands", T.ArrayType(T.LongType()))]
-    )
+    folder = scratch_path(spark, "near-duplicates")
+    texts = df.select(F.col(key).cast("bigint").alias("key"), F.col(text).alias("__text"))
+
+    def mark():
+        factors = np.array([pow(_BASE, i + 1, 1 << 62) for i in range(PERMUTATIONS // bands)])
+        salts = np.arange(bands) * 0x5851F42D4C957F2D
 
-    def make():
         def function(column: pa.Array) -> list[pa.Array]:
-            values, offsets = shingles([(t or "").encode("utf-8", "replace") for t in column.to_pylist()])
-            marks = signatures(values, offsets).astype(np.int64).reshape(len(column), bands, -1)
-            factors = np.array([pow(_BASE, i + 1, 1 << 62) for i in range(marks.shape[2])])
-            hashed = (marks * factors).sum(axis=2)
-            sets = [np.unique(values[a:b]).astype(np.int64) for a, b in zip(offsets, offsets[1:])]
-            return [pa.array(sets, pa.list_(pa.int64())), pa.array(list(hashed), pa.list_(pa.int64()))]
+            values, offsets, _, same = _sets(column)
+            parts = signatures(values, offsets).astype(np.int64).reshape(len(column), bands, -1)
+            hashed = (parts * factors).sum(axis=2) ^ salts
+            return [same, pa.array(list(hashed), pa.list_(pa.int64()))]
 
         return function
 
-    folder = scratch_path(spark, "shingles")
-    rows = add_columns(df.select(F.col(key), F.col(text).alias("__text")), "__text", added, make).drop("__text")
-    rows.withColumn("same", F.sha2(F.array_join(F.col("shingles").cast("array<string>"), ","), 256)).write.parquet(folder)
-    rows = spark.read.parquet(folder)
-    nodes = rows.groupBy("same").agg(F.min(key).alias("node"), F.first("bands").alias("bands"), F.first("shingles").alias("shingles"))
-    banded = nodes.select("node", "shingles", F.posexplode("bands").alias("band", "value"))
+    add_columns(texts, "__text", MARKED, mark).drop("__text").write.parquet(f"{folder}/marked")
+    marked = spark.read.parquet(f"{folder}/marked")
+    nodes = marked.where("key IS NOT NULL").groupBy("same").agg(F.min("key").alias("node"), F.first("bands").alias("bands"))
+    banded = nodes.select("node", F.explode("bands").alias("band"))
+    centres = banded.groupBy("band").agg(F.min("node").alias("a"), F.count("*").alias("n")).where("n > 1")
+    met = banded.join(centres, "band").select("a", F.col("node").alias("b"))
+    reached = connected_components(met)
+    # The smallest node of a group reaches no other.
+    reached.union(reached.select("component", "component").distinct()).write.parquet(f"{folder}/candidates")
+    candidates = spark.read.parquet(f"{folder}/candidates")
+
+    # A table of fixed size lets nearly only texts of candidate groups through.
+    place = F.pmod("node", F.lit(KEY_BITS))
+    bits = candidates.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, CAST(pmod(node, 64) AS INT))")).alias("bits"))
+    found = bits.toArrow()
+    table = np.zeros(KEY_BITS // 64, np.int64)
+    table[found.column("at").to_numpy()] = found.column("bits").to_numpy()
+    sent = spark.sparkContext.broadcast(table)
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = sent.value
+        for batch in batches:
+            keys = batch.column(0).to_numpy() % KEY_BITS
+            wanted = batch.filter(pa.array(marks[keys >> 6] >> (keys & 63) & 1 > 0))
+            for part in slices(wanted, "__text"):
+                _, _, sets, same = _sets(part.column(1))
+                lists = pa.array([each.view(np.int32) for each in sets], pa.list_(pa.int32()))
+                yield pa.RecordBatch.from_arrays([part.column(0), same, lists], ["node", "same", "shingles"])
+
+    read = texts.where("key IS NOT NULL").mapInArrow(listed, T.StructType([T.StructField("node", T.LongType()), *SETS]))
+    own = nodes.select("node", "same").join(candidates, "node")
+    read.join(own, ["node", "same"]).select("component", "node", "shingles").dropDuplicates(["node"]).write.parquet(f"{folder}/sets")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for members in batch.column(0):
-                names = [m["node"].as_py() for m in members]
-                sets = [np.array(m["shingles"].as_py(), np.int64) for m in members]
-                forest = Forest(len(names))
-                for i in range(1, len(names)):
-                    # Members of a group that is known already need no further check.
-                    for root in range(i):
-                        if forest.roots()[root] != forest.roots()[i]:
-                            shared = len(np.intersect1d(sets[i], sets[root], assume_unique=True))
-                            if shared >= threshold * (len(sets[i]) + len(sets[root]) - shared):
-                                forest.join(np.array([i]), np.array([root]))
-                roots = forest.roots().tolist()
-                linked = [i for i, root in enumerate(roots) if i != root]
-                yield pa.RecordBatch.from_pydict(
-                    {"a": pa.array([names[i] for i in linked], pa.int64()), "b": pa.array([names[roots[i]] for i in linked], pa.int64())}
-                )
-
-    links = gather(banded, ["band", "value"], ["node", "shingles"], 256).select("members").mapInArrow(link, "a bigint, b bigint")
-    groups = nodes.join(connected_components(links), "node", "left")
-    return rows.select(key, "same").join(groups.select("same", F.coalesce("component", "node").alias("component")), "same").drop("same")
+                names = members.values.field(0).to_numpy()
+                lists = members.values.field(1)
+                groups = similar_sets([each.values.to_numpy().view(np.uint32) for each in lists], threshold)
+                linked = np.flatnonzero(groups != np.arange(len(groups)))
+                yield pa.RecordBatch.from_arrays([pa.array(names[linked]), pa.array(names[groups[linked]])], ["a", "b"])
+
+    sets = spark.read.parquet(f"{folder}/sets")
+    links = gather(sets, ["component"], ["node", "shingles"], 512).select("members").mapInArrow(link, "a bigint, b bigint")
+    groups = nodes.select("same", "node").join(connected_components(links), "node", "left")
+    groups = groups.select("same", F.coalesce("component", "node").alias("component"))
+    return marked.join(groups, "same", "left").select(F.col("key").alias(key), "component")
