@@ -41,6 +41,7 @@ OPEN_SESSIONS = StructType(
         StructField("n_requests", LongType()),
     ]
 )
+SIZED_SESSIONS = StructType([*OPEN_SESSIONS, StructField("n_bytes", LongType())])
 
 
 def delivery_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -149,6 +150,7 @@ def session_stream(
     limit_ms: int = 7_200_000,
     timeout_ms: int = DEFAULT_TIMEOUT_MS,
     trigger: dict | None = None,
+    with_bytes: bool = False,
 ) -> StreamingQuery:
     """Emit each visitor session once it can no longer grow.
 
@@ -161,13 +163,18 @@ def session_stream(
     ``limit_ms`` below that largest time), so it is written to
     ``output/batch_id=N`` and leaves the state.  State holds only open
     sessions, bounded by the lateness limit.
+
+    ``with_bytes`` adds ``n_bytes``, the bytes sent.  A stream without it may
+    be stopped and started again with it, at the same locations: open sessions
+    go on, and those that have rows from before the change get a null.
     """
     largest = StateTable(spark, state_root, MAX_STATE)
-    open_sessions = StateTable(spark, f"{state_root}/open", OPEN_SESSIONS)
+    kept = SIZED_SESSIONS if with_bytes else OPEN_SESSIONS
+    open_sessions = StateTable(spark, f"{state_root}/open", kept)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = with_parsed(batch, "value").where(F.col("reason").isNull())
-        parsed = parsed.select("modified_at", "file_id", "line_no", "ip", "ts_ms").persist()
+        parsed = parsed.select("modified_at", "file_id", "line_no", "ip", "ts_ms", "size").persist()
         carried = _largest(largest.before(batch_id), "max_ts")
         flagged = with_lateness(parsed, "ts_ms", limit_ms, carried)
         # No gap inside a bucket exceeds the timeout, so its rows are one interval.
@@ -175,17 +182,19 @@ def session_stream(
         fresh = (
             flagged.where(~F.col("late"))
             .groupBy("ip", bucket.alias("bucket"))
-            .agg(F.min("ts_ms").alias("s"), F.max("ts_ms").alias("e"), F.count(F.lit(1)).alias("k"))
+            .agg(
+                F.min("ts_ms").alias("s"),
+                F.max("ts_ms").alias("e"),
+                F.count(F.lit(1)).alias("k"),
+                F.coalesce(F.sum("size"), F.lit(0)).alias("b"),
+            )
             .drop("bucket")
         )
-        open_prev = open_sessions.before(batch_id).select(
-            "ip",
-            F.col("session_start").alias("s"),
-            F.col("session_end").alias("e"),
-            F.col("n_requests").alias("k"),
+        open_prev = open_sessions.before(batch_id).withColumnsRenamed(
+            {"session_start": "s", "session_end": "e", "n_requests": "k", "n_bytes": "b"}
         )
         # An address has one interval for each bucket and open session here.
-        items = fresh.unionByName(open_prev)
+        items = fresh.unionByName(open_prev, allowMissingColumns=True)
         w = Window.partitionBy("ip").orderBy("s", "e")
         reach = F.max("e").over(w.rowsBetween(Window.unboundedPreceding, -1))
         flagged_items = items.withColumn(
@@ -197,8 +206,9 @@ def session_stream(
                 F.min("s").alias("session_start"),
                 F.max("e").alias("session_end"),
                 F.sum("k").cast("bigint").alias("n_requests"),
+                F.when(F.every(F.col("b").isNotNull()), F.sum("b")).alias("n_bytes"),
             )
-            .drop("sid")
+            .select(*kept.names)
             .persist()
         )
         top = _save_largest(largest, batch_id, parsed, "ts_ms", carried)
@@ -218,6 +228,13 @@ def session_stream(
     )
 
 
-def flush_open_sessions(spark: SparkSession, state_root: str) -> DataFrame:
+def flush_open_sessions(spark: SparkSession, state_root: str, with_bytes: bool = False) -> DataFrame:
     """Sessions still open in the newest state (for a final report at end of input)."""
-    return StateTable(spark, f"{state_root}/open", OPEN_SESSIONS).newest()
+    return StateTable(spark, f"{state_root}/open", SIZED_SESSIONS if with_bytes else OPEN_SESSIONS).newest()
+
+
+def session_table(spark: SparkSession, output: str, state_root: str, with_bytes: bool = False) -> DataFrame:
+    """Sessions written so far and those still open, also where a part was written without bytes."""
+    kept = SIZED_SESSIONS if with_bytes else OPEN_SESSIONS
+    closed = spark.read.schema(kept).parquet(output).select(*kept.names)
+    return closed.unionByName(flush_open_sessions(spark, state_root, with_bytes))
