@@ -10,12 +10,17 @@ in which the mass of such nodes is simply dropped; normalising ``x`` to sum
 1 gives the ranks.  So each step reads the previous table once: the edge
 list joined with it and summed per target, plus the constant teleport term.
 
+Iteration starts below the solution and rises towards it.  If no node's rank
+rises by more than a share ``q < 1`` of what it rose by in as many steps
+before, the same holds ever after, so what is missing is at most
+``q / (1 - q)`` times the last rise.  That bounds the relative error of every
+single rank.
+
 Each step's table is cached, so the next step's plan starts from it, and no
 job runs between checkpoints.  Every ``checkpoint_every`` steps the table is
 checkpointed to the session's checkpoint folder (cutting the lineage, so a
-lost executor recomputes at most that many steps) and the L1 change since
-the previous checkpoint is compared with a bound derived from ``rel_tol``,
-the largest relative error allowed on any rank.
+lost executor recomputes at most that many steps) and the bound is compared
+with ``rel_tol``.
 """
 
 from __future__ import annotations
@@ -59,11 +64,8 @@ def pagerank(
         .checkpoint()
     )
     teleport = (1.0 - damping) / n
-    x = nodes.withColumn("x", F.lit(1.0 / n)).checkpoint()
+    x = nodes.withColumns({"x": F.lit(teleport), "rise": F.lit(0.0)}).checkpoint()
     last_saved = x
-    # x stays within [teleport, 1], and its error is at most d / (1 - d)
-    # times the last change; this bound keeps each rank within rel_tol.
-    tol = rel_tol * teleport * (1.0 - damping) / damping
     cached: list[DataFrame] = []
 
     for step in range(1, max_iter + 1):
@@ -76,21 +78,21 @@ def pagerank(
             "v", (F.lit(teleport) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("x")
         )
         if step % checkpoint_every == 0 or step == max_iter:
-            new_x = new_x.checkpoint()
+            old = last_saved.select("v", F.col("x").alias("old"), F.col("rise").alias("before"))
+            rise = (F.col("x") - F.col("old")).alias("rise")
+            new_x = new_x.join(old, "v").select("v", "x", rise, "before").checkpoint()
             for c in cached:
                 c.unpersist()
             cached = []
-            delta = (
-                new_x.alias("a")
-                .join(last_saved.alias("b"), "v")
-                .agg(F.sum(F.abs(F.col("a.x") - F.col("b.x"))).alias("d"))
-                .first()["d"]
-            )
+            # Less than this is rounding.
+            rising = F.col("rise") > 1e-13 * F.col("x")
+            kept = F.coalesce(F.try_divide("rise", "before"), F.lit(float("inf")))
+            share, largest = new_x.agg(F.max(F.when(rising, kept)), F.max(F.col("rise") / F.col("x"))).first()
             x = last_saved = new_x
-            if delta is not None and delta < tol:
+            if share is None or share < 1 and largest * share / (1 - share) <= rel_tol:
                 break
             if step == max_iter:
-                raise RuntimeError(f"ranks still change by {delta} after {max_iter} steps; {tol} was asked for")
+                raise RuntimeError(f"ranks still rise by {largest} of their size after {max_iter} steps")
         else:
             x = new_x.persist()
             cached.append(x)

@@ -89,15 +89,21 @@ def stream_word_count_socket_batch(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
-def stream_running_word_totals_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    toks = socket_tokens(tables.socket_lines(spark, data_dir))
-    return toks.groupBy(F.col("token").alias("word")).agg(
+def word_totals(lines: DataFrame) -> DataFrame:
+    """Count of each word with the first and last interval in which it arrived."""
+    start = socket_batch_start(F.col("received_at")).alias("batch_start")
+    words = lines.select(start, F.explode(line_tokens(F.col("value"))).alias("word"))
+    return words.groupBy("word").agg(
         F.count(F.lit(1)).alias("n_total"),
         F.min("batch_start").alias("first_batch"),
         F.max("batch_start").alias("last_batch"),
     )
 
 
+def stream_running_word_totals_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return word_totals(tables.socket_lines(spark, data_dir))
+
+
 def stream_windowed_word_count_batch(
     spark: SparkSession, data_dir: str, length: str = "60 seconds", slide: str = "10 seconds"
 ) -> DataFrame:

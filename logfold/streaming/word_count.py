@@ -1,6 +1,6 @@
-"""Per-batch word counts over a folder of landing text files or a text socket.
+"""Landing text files and text sockets: lines stored, words counted per batch or in running totals.
 
-Counts cover one micro-batch only, as each batch is counted on its own in
+Per-batch counts cover one micro-batch only, as each batch is counted on its own in
 ``foreachBatch`` (a streaming ``groupBy().count()`` would accumulate).  Each
 batch's counts go to ``output/batch_id=N``; a preview callback sees the
 batch's top rows.
@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logfold.functions.tokens import file_lines, line_tokens
-from logfold.streaming.runner import ANY_AGE, with_retries, write_batch
+from logfold.plans.words import landed_lines, word_totals
+from logfold.streaming.runner import ANY_AGE, KeyedState, with_retries, write_batch
 
 Preview = Callable[[DataFrame, int], None]
+TOTALS = "word string, n_total bigint, first_batch timestamp, last_batch timestamp"
 
 
 def show_top(batch_counts: DataFrame, batch_id: int, rows: int = 10) -> None:
@@ -121,3 +123,36 @@ def run_socket_word_count(
         lambda: socket_word_count_stream(spark, host, port, output, checkpoint, batch_seconds),
         attempts=attempts,
     )
+
+
+def store_lines(files: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append the lines of arriving files, ``path`` and ``content``, to ``output``, each file once."""
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        write_batch(landed_lines(batch), output, batch_id)
+
+    writer = files.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
+
+
+def running_totals(spark: SparkSession, state: str) -> KeyedState:
+    """The table that ``total_words`` keeps: one row for each word."""
+    return KeyedState(spark, state, TOTALS, "word")
+
+
+def total_words(spark: SparkSession, lines: DataFrame, state: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Bring the totals of all words up to date after every batch of ``received_at, value``.
+
+    A batch rewrites only the parts of the table that hold one of its words.
+    """
+    table = running_totals(spark, state)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        fresh = word_totals(batch).persist()
+        both = table.before(batch_id, fresh).unionByName(fresh).groupBy("word")
+        first, last = F.min("first_batch").alias("first_batch"), F.max("last_batch").alias("last_batch")
+        table.save(both.agg(F.sum("n_total").alias("n_total"), first, last), batch_id)
+        fresh.unpersist()
+
+    writer = lines.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()

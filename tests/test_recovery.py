@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from logfold.functions.rsvp import decode_rsvps, frame_rejects
 from logfold.operators.pagerank import pagerank
 from logfold.operators.sessions import sessionize
-from logfold.plans import access_log, incremental, traffic
+from logfold.plans import access_log, incremental, traffic, words
 from logfold.sources import tables
-from logfold.streaming.runner import run_until_idle
-from logfold.streaming.word_count import file_word_count_stream
+from logfold.streaming import access_log as log_streams
+from logfold.streaming.runner import KeyedState, run_until_idle
+from logfold.streaming.word_count import file_word_count_stream, running_totals, store_lines, total_words
 
 
 def test_old_file_that_lands_after_a_restart_is_counted_once(spark, scratch):
@@ -122,3 +123,58 @@ def test_session_differences_between_time_readings(spark):
     expected = {(ip, n, counts[1][ip]) for ip, n in counts[0].items() if counts[1][ip] != n}
     found = [tuple(r) for r in access_log.legacy_session_differences(spark, folder).collect()]
     assert expected and set(found) == expected and len(found) == len(expected)
+
+
+def test_word_totals_after_a_stop_between_state_and_progress(spark, scratch, monkeypatch):
+    """The second batch is stored, but the stream stops before it notes that; the batch then runs again."""
+    lines = tables.socket_lines(spark, data_dir("sf0.001")).select("seq", "received_at", "value")
+    save = KeyedState.save
+
+    def stopping(self, df, batch_id):
+        save(self, df, batch_id)
+        raise InterruptedError(batch_id)
+
+    def run() -> None:
+        arrived = spark.readStream.schema(lines.schema).parquet(f"{scratch}/in")
+        run_until_idle(total_words(spark, arrived, f"{scratch}/totals", f"{scratch}/progress", trigger={"availableNow": True}))
+
+    for part in range(3):
+        lines.where(f"seq % 3 = {part}").write.mode("append").parquet(f"{scratch}/in")
+        if part == 1:
+            monkeypatch.setattr(KeyedState, "save", stopping)
+            with pytest.raises(Exception, match="InterruptedError"):
+                run()
+            monkeypatch.undo()
+        run()
+    found, expected = running_totals(spark, f"{scratch}/totals").newest(), words.word_totals(lines)
+    assert found.count() and found.exceptAll(expected).count() == 0 and expected.exceptAll(found).count() == 0
+
+
+def test_lines_of_files_that_land_between_restarts(spark, scratch):
+    files = tables.landed_files(spark, data_dir("sf0.001")).select("file_id", "path", "content")
+    for part in range(2):
+        files.where(f"file_id % 2 = {part}").write.mode("append").parquet(f"{scratch}/in")
+        arrived = spark.readStream.schema(files.schema).parquet(f"{scratch}/in")
+        run_until_idle(store_lines(arrived, f"{scratch}/lines", f"{scratch}/progress", trigger={"availableNow": True}))
+    found, expected = spark.read.parquet(f"{scratch}/lines").drop("batch_id"), words.landed_lines(files)
+    assert found.count() and found.exceptAll(expected).count() == 0 and expected.exceptAll(found).count() == 0
+
+
+def test_session_stream_starts_to_count_bytes(spark, scratch):
+    """Log lines made up for this test: one visitor stays over the change, one comes after it."""
+    line = '{} - - [10/Mar/2025:{}:00 +0000] "GET / HTTP/1.1" 200 {} "-" "agent"'.format
+    deliveries = [
+        [line("1.1.1.1", "00:00", 5), line("1.1.1.1", "00:20", 5), line("3.3.3.3", "00:01", 2)],
+        [line("1.1.1.1", "00:40", 5), line("2.2.2.2", "00:50", 7), line("2.2.2.2", "00:50", 7)],
+        [line("2.2.2.2", "09:00", 1)],
+    ]
+    for number, rows in enumerate(deliveries):
+        df = spark.createDataFrame([(number, i, row) for i, row in enumerate(rows)], "file_id bigint, line_no int, value string")
+        df.withColumn("modified_at", F.timestamp_seconds(F.lit(number))).write.mode("append").parquet(f"{scratch}/in")
+        lines = log_streams.delivery_stream(spark, f"{scratch}/in")
+        places = [f"{scratch}/{name}" for name in ("out", "state", "progress")]
+        run_until_idle(log_streams.session_stream(spark, lines, *places, trigger={"availableNow": True}, with_bytes=number > 0))
+    found = log_streams.session_table(spark, *places[:2], with_bytes=True)
+    assert {(r.ip, r.n_requests, r.n_bytes) for r in found.collect()} == {
+        ("1.1.1.1", 3, None), ("3.3.3.3", 1, None), ("2.2.2.2", 2, 14), ("2.2.2.2", 1, 1)
+    } and found.count() == 4
