@@ -110,8 +110,14 @@ def end_replaced(text: str, following: str) -> str:
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """MinHash fingerprint of every document, and how it reacts to an edit and to another document."""
-    return minhash.compare_with_edits(read_table(spark, data_dir, "documents"), end_replaced)
+    """MinHash fingerprint of every document, how it reacts to an edit and to another document, and its near duplicates.
+
+    ``component_id`` is the smallest ``doc_id`` that a document reaches over
+    texts whose five-word shingles have a Jaccard similarity of 0.8 or more.
+    """
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    groups = minhash.near_duplicates(documents).groupBy("doc_id").agg(F.min("component").alias("component_id"))
+    return minhash.compare_with_edits(documents, end_replaced).join(groups, "doc_id")
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
