@@ -5,22 +5,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logfold.config import ensure_checkpoint_dir
 
 
-def gather(rows: DataFrame, keys: Sequence[str], values: Sequence[str], part_rows: int) -> DataFrame:
+def gather(rows: DataFrame, keys: Sequence[str], values: Sequence[str], part_rows: int, size: Column | None = None) -> DataFrame:
     """Bring rows with equal ``keys`` together in ``members``, a list of structs of ``values``.
 
     A key with more than about ``part_rows`` rows is dealt out over parts, and
     every two parts meet in a list of their own: each pair of rows stands in
     one list at least, and no list grows with its key.  Keys of a single row
-    are left out.
+    are left out.  Where rows differ in ``size``, ``part_rows`` limits its sum.
     """
     keys = list(keys)
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("__rows"))
+    sizes = rows.groupBy(*keys).agg((F.count("*") if size is None else F.sum(size)).alias("__rows"))
     large = sizes.where(F.col("__rows") > part_rows)
     parts = F.coalesce(F.ceil(F.col("__rows") / part_rows), F.lit(1)).cast("int")
     dealt = rows.join(large, keys, "left").withColumn("__parts", parts)

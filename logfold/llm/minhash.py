@@ -171,6 +171,8 @@ MARKED = T.StructType([T.StructField("same", T.BinaryType()), T.StructField("ban
 SETS = T.StructType([T.StructField("same", T.BinaryType()), T.StructField("shingles", T.ArrayType(T.IntegerType()))])
 #: Bits of the table that tells keys in candidate groups from most others.
 KEY_BITS = 1 << 26
+#: Shingles of a candidate group that are compared with as many others at once.
+PART_SHINGLES = 1 << 20
 
 
 def _sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], pa.Array]:
@@ -268,7 +270,8 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", thre
 
     read = texts.where("key IS NOT NULL").mapInArrow(listed, T.StructType([T.StructField("node", T.LongType()), *SETS]))
     own = nodes.select("node", "same").join(candidates, "node")
-    read.join(own, ["node", "same"]).select("component", "node", "shingles").dropDuplicates(["node"]).write.parquet(f"{folder}/sets")
+    # The join has dealt rows by both columns already, so copies are dropped where they are.
+    read.join(own, ["node", "same"]).dropDuplicates(["node", "same"]).drop("same").write.parquet(f"{folder}/sets")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -280,7 +283,11 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", thre
                 yield pa.RecordBatch.from_arrays([pa.array(names[linked]), pa.array(names[groups[linked]])], ["a", "b"])
 
     sets = spark.read.parquet(f"{folder}/sets")
-    links = gather(sets, ["component"], ["node", "shingles"], 512).select("members").mapInArrow(link, "a bigint, b bigint")
-    groups = nodes.select("same", "node").join(connected_components(links), "node", "left")
+    links = gather(sets, ["component"], ["node", "shingles"], PART_SHINGLES, F.size("shingles") + 1).select("members").mapInArrow(link, "a bigint, b bigint")
+    components = connected_components(links)
+    # The components are stored, so the shingles written above are not read again.
+    sets_folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/sets")
+    sets_folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(sets_folder, True)
+    groups = nodes.select("same", "node").join(components, "node", "left")
     groups = groups.select("same", F.coalesce("component", "node").alias("component"))
     return marked.join(groups, "same", "left").select(F.col("key").alias(key), "component")

@@ -117,7 +117,11 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     groups = minhash.near_duplicates(documents).groupBy("doc_id").agg(F.min("component").alias("component_id"))
-    return minhash.compare_with_edits(documents, end_replaced).join(groups, "doc_id")
+    compared = minhash.compare_with_edits(documents, end_replaced)
+    # Digests take half the room as bytes while rows are exchanged.
+    digests = ["edited_sha256", "fingerprint", "edited_fingerprint"]
+    joined = compared.withColumns({c: F.unhex(c) for c in digests}).join(groups, "doc_id")
+    return joined.withColumns({c: F.lower(F.hex(c)) for c in digests})
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,11 +25,10 @@ def groups_of(texts: dict[int, str | None], threshold: float = 0.8) -> dict[int,
     return group
 
 
-@pytest.mark.parametrize("part_rows", [512, 7])
-def test_groups_equal_all_pairs(spark, monkeypatch, part_rows):
+@pytest.mark.parametrize("part", [1 << 20, 500])
+def test_groups_equal_all_pairs(spark, monkeypatch, part):
     """Copies with some words changed, in chains and large groups, and texts without words; made-up texts."""
-    gather = minhash.gather
-    monkeypatch.setattr(minhash, "gather", lambda rows, keys, values, _: gather(rows, keys, values, part_rows))
+    monkeypatch.setattr(minhash, "PART_SHINGLES", part)
     draw = random.Random(4)
     texts: dict[int, str | None] = {}
     for key in range(400):
