@@ -3,8 +3,9 @@
 A segment tree over the byte positions of a piece holds, in every node, the
 lowest merge rank below it together with its leftmost position.  The root
 names the next merge; the merge changes the pairs of two live neighbours at
-most, so a few leaves and their ancestors are updated.  Pieces of similar
-length are merged side by side in numpy, one merge of each per step.
+most, so a few leaves and their ancestors are updated.  Many pieces of similar
+length are merged side by side in numpy, one merge of each per step; a few,
+such as very long words, one after another.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 NEVER = np.int64(1) << 62
 #: Tree leaves that are merged side by side.
 LEAVES = 1 << 16
+#: Pieces of similar length from which on merging side by side is faster.
+SIDE_BY_SIDE = 24
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -71,10 +74,48 @@ class BytePairs:
             step = max(1, LEAVES // size)
             for start in range(0, len(members), step):
                 some = members[start : start + step]
-                for i, ids in zip(some, self._merge([pieces[i] for i in some], size)):
+                own = [pieces[i] for i in some]
+                merged = self._merge(own, size) if len(some) >= SIDE_BY_SIDE else [self._merge_one(piece, size) for piece in own]
+                for i, ids in zip(some, merged):
                     out[i] = ids
         return out
 
+    def _merge_one(self, piece: bytes, size: int) -> bytes:
+        end, ranks, never = len(piece), self.ranks, int(NEVER)
+        tokens = self.of_byte[np.frombuffer(piece, np.uint8)]
+        first = self.pair_rank(tokens[:-1], tokens[1:])
+        nodes = np.full(2 * size, NEVER)
+        nodes[size : size + end - 1] = np.where(first < NEVER, first * size + np.arange(end - 1), NEVER)
+        level = size // 2
+        while level:
+            nodes[level : 2 * level] = nodes[2 * level : 4 * level].reshape(-1, 2).min(axis=1)
+            level //= 2
+        tree, after, before = nodes.data, np.arange(1, end + 2).data, np.arange(-1, end).data
+
+        def put(at: int, rank: int | None) -> None:
+            node, value = size + at, never if rank is None else rank * size + at
+            # Nodes above one that keeps its value keep theirs.
+            while node and tree[node] != value:
+                tree[node] = value
+                value = min(value, tree[node ^ 1])
+                node >>= 1
+
+        while (root := tree[1]) < never:
+            at = root % size
+            gone = after[at]
+            following = after[at] = after[gone]
+            before[following] = at
+            put(gone, None)
+            put(at, ranks.get(piece[at : after[following]]) if following < end else None)
+            left = before[at]
+            if left >= 0:
+                put(left, ranks.get(piece[left:following]))
+        ids, at = [], 0
+        while at < end:
+            ids.append(ranks[piece[at : after[at]]])
+            at = after[at]
+        return np.array(ids, "<u4").tobytes()
+
     def _merge(self, pieces: list[bytes], size: int) -> list[bytes]:
         lengths = np.array([len(p) for p in pieces])
         flat = np.frombuffer(b"".join(p.ljust(size, b"\0") for p in pieces), np.uint8).reshape(-1, size)
