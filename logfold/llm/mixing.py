@@ -14,8 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Parts into which the documents of one source and size class are dealt.
+#: Least number of parts into which the documents of one source and size class are dealt.
 PARTS = 64
+#: Documents of the whole table for each further part.
+PART_ROWS = 1 << 20
 
 
 def word_count(text: str | Column) -> Column:
@@ -68,7 +70,8 @@ def mix_sources(
     """
     # Size classes an eighth of a doubling wide keep documents of similar size together.
     size_class = F.floor(8 * F.log2(F.col("size") + 1)).cast("int")
-    part = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(PARTS)).cast("int")
+    parts = max(PARTS, -(-df.count() // PART_ROWS))
+    part = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(parts)).cast("int")
     sized = df.drop("size", "source_size", "target", "copies").withColumn("size", word_count(F.col(text)))
     sized = sized.withColumns({"__class": size_class, "__part": part})
     groups = sized.groupBy(F.col(source).alias("__source"), "__class", "__part").agg(
@@ -79,28 +82,28 @@ def mix_sources(
     totals = [(r[0], r[1]) for r in groups.groupBy("__source").agg(F.sum("__size")).collect()]
     targets = source_targets(totals, weights, share, most)
     spark = df.sparkSession
-    schema = "__source string, source_size bigint, target double"
+    schema = "__name string, source_size bigint, target double"
     plan = spark.createDataFrame([(name, size, targets[name]) for name, size in totals], schema)
     before = Window.partitionBy("__source").orderBy("__class", "__part").rowsBetween(Window.unboundedPreceding, -1)
+    # Targets join the short table of parts, so any number of sources will do.
+    groups = groups.withColumn("__before", F.coalesce(F.sum("__rows").over(before), F.lit(0))).join(
+        plan, F.col("__source").eqNullSafe(F.col("__name"))
+    )
     groups = groups.select(
-        F.col("__source").alias("__s"),
-        F.col("__class").alias("__c"),
-        F.col("__part").alias("__p"),
-        F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__before"),
+        F.col("__source").alias("__s"), F.col("__class").alias("__c"), F.col("__part").alias("__p"),
+        "__before", "source_size", "target",
     )
     within = Window.partitionBy(source, "__class", "__part").orderBy("size", key, F.xxhash64(text))
     ranked = sized.withColumn("__rank", F.row_number().over(within))
     same = F.col(source).eqNullSafe(F.col("__s")) & (F.col("__class") == F.col("__c")) & (F.col("__part") == F.col("__p"))
-    ranked = ranked.join(groups, same, "left").join(
-        F.broadcast(plan), F.col(source).eqNullSafe(F.col("__source")), "left"  # one row for each source
-    )
+    ranked = ranked.join(groups, same, "left")
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     # The offset is a multiple of 2^-20, so that whole numbers of expected copies stay exact.
     offset = F.pmod(F.xxhash64(F.lit(seed), F.col(source)), F.lit(1 << 20)) / F.lit(float(1 << 20))
     rank = F.col("__before") + F.col("__rank")
     copies = F.floor(rank * expected + offset) - F.floor((rank - 1) * expected + offset)
     mixed = ranked.withColumn("copies", copies.cast("int"))
-    return mixed.drop("__class", "__part", "__rank", "__before", "__s", "__c", "__p", "__source")
+    return mixed.drop("__class", "__part", "__rank", "__before", "__s", "__c", "__p")
 
 
 def take_copies(mixed: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -113,6 +114,15 @@ def test_mix_reaches_its_targets(table, rows, empty):
     assert mixing.mix_sources(empty).count() == 0
 
 
+def test_mix_keeps_its_targets_in_many_parts(spark, monkeypatch):
+    made = spark.range(3000).selectExpr("id AS doc_id", "repeat('w ', int(1 + id % 90)) AS text", "if(id % 3 = 0, 'a', null) AS source")
+    monkeypatch.setattr(mixing, "PART_ROWS", 7)
+    own = mixing.mix_sources(made).groupBy("source").agg(F.sum(F.col("copies") * F.col("size")), F.first("target"), F.count("*"))
+    found = {source: (taken, target, rows) for source, taken, target, rows in own.collect()}
+    assert {source: each[2] for source, each in found.items()} == {"a": 1000, None: 2000}
+    assert all(taken == pytest.approx(target, rel=0.02) for taken, target, _ in found.values())
+
+
 def test_excess_over_a_source_goes_to_the_others():
     targets = mixing.source_targets([("b", 1000), (None, 1000), ("a", 10)], (3, 1, 2), 1.5, 2)
     assert targets == {"a": 20.0, "b": pytest.approx(3015 / 3 - 20 / 3), None: pytest.approx(2 * (3015 / 3 - 20 / 3))}
@@ -160,6 +170,16 @@ def test_byte_pairs_equal_the_library(table, rows, empty):
         assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [library.encode_ordinary(t) for t in long]
 
 
+def test_very_long_words_take_seconds():
+    ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    library = tiktoken.Encoding("test", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    word = "".join(map(chr, np.random.default_rng(3).integers(97, 123, 300_000)))
+    started = time.monotonic()
+    ids = byte_pairs.BytePairs(ranks).encode([word.encode()])[0]
+    assert time.monotonic() - started < 30  # some 2 seconds on an idle machine
+    assert np.frombuffer(ids, "<u4").tolist() == library.encode_ordinary(word)
+
+
 def _groups(values: list[int], near) -> list[int]:
     """Smallest position reachable from each one."""
     group = list(range(len(values)))
