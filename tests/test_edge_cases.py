@@ -151,3 +151,32 @@ def test_file_stream_counts_per_batch_and_restart(spark, scratch):
     run()
     got = {(r["batch_id"], r["word"]): r["n"] for r in spark.read.parquet(out).collect()}
     assert got[(2, "b")] == 1 and len(got) == 6
+
+
+def test_many_landed_files_share_a_micro_batch(spark, scratch):
+    """Every file keeps its own batch number, also behind empty files and after a restart."""
+    from logfold.streaming.runner import run_until_idle
+    from logfold.streaming.word_count import file_word_count_stream
+
+    os.makedirs(scratch + "/in")
+    texts = ["a", "", "b b", "  ", "", "a b", ""]
+
+    def run(first, last):
+        for i in range(first, last):
+            path = f"{scratch}/in/file {i}.txt"
+            with open(path, "w") as file:
+                file.write(texts[i])
+            os.utime(path, (1_700_000_000 + i // 2,) * 2)
+        query = file_word_count_stream(
+            spark, scratch + "/in", scratch + "/out", scratch + "/progress", trigger={"availableNow": True},
+            preview=lambda top, number: shown.append((number, top.count())),
+        )
+        run_until_idle(query)
+        return len([p for p in query.recentProgress if p["numInputRows"]])
+
+    shown = []
+    assert run(0, 4) == 1
+    assert run(4, 7) == 1
+    found = {(r.batch_id, r.word, r.n) for r in spark.read.parquet(scratch + "/out").collect()}
+    assert found == {(0, "a", 1), (2, "b", 2), (5, "a", 1), (5, "b", 1)}
+    assert shown == [(0, 1), (1, 0), (2, 1), (3, 0), (4, 0), (5, 2)]
