@@ -3,7 +3,8 @@
 The caller brings the client: a function that connects and yields messages.
 One connection receives.  What it received is stored in a log folder before
 the stream hears of it, and tasks read it from there, so a stop loses nothing
-and only positions pass through the driver.
+and only positions pass through the driver.  A batch takes all that is waiting,
+in many files that tasks read side by side.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 from logfold.config import scratch_path
 
 FRAME_SCHEMA = "seq bigint, received_at timestamp, text string, data binary"
+#: Messages that the receiving process holds at once; they become one file of the log.
+FILE_MESSAGES = 10_000
 _STORED = pa.schema([("seq", pa.int64()), ("received_at", pa.timestamp("us", "UTC")), ("text", pa.string()), ("data", pa.binary())])
 
 
@@ -40,8 +43,12 @@ class Frame(NamedTuple):
 Client = Callable[[int], Iterator[str | bytes | Frame | None]]
 
 
+def _table(frames: list[Frame]) -> pa.Table:
+    return pa.table([pa.array(column, field.type) for column, field in zip(zip(*frames), _STORED)], _STORED)
+
+
 class MessageLog:
-    """Batches of received messages, each in a file named after the position of its first one."""
+    """Received messages in files, each named after the position of its first one."""
 
     def __init__(self, folder: str):
         self.folder = folder
@@ -57,14 +64,22 @@ class MessageLog:
         with system.open_input_file(path) as file:
             return pq.read_table(file)
 
+    def count(self, position: int) -> int | None:
+        """Number of messages in the file that starts at a position."""
+        system, path = self._file(position)
+        if system.get_file_info(path).type == fs.FileType.NotFound:
+            return None
+        with system.open_input_file(path) as file:
+            return pq.read_metadata(file).num_rows
+
     def write(self, position: int, frames: list[Frame]) -> None:
-        """Store a batch; it appears whole or not at all."""
+        """Store messages as one file; it appears whole or not at all."""
         system, path = self._file(position)
         folder = path.rsplit("/", 1)[0]
         unfinished = f"{folder}/_{uuid.uuid4().hex}"
         system.create_dir(folder, recursive=True)
         with system.open_output_stream(unfinished) as file:
-            pq.write_table(pa.Table.from_pylist([f._asdict() for f in frames], _STORED), file)
+            pq.write_table(_table(frames), file)
         system.move(unfinished, path)
 
 
@@ -80,7 +95,7 @@ def feed_stream(
     connect: Client,
     attempts: int = 3,
     wait_s: float = 1.0,
-    batch_messages: int = 10_000,
+    batch_messages: int = 200_000,
     log: str | None = None,
 ) -> DataFrame:
     """Messages of a feed as a stream of ``seq, received_at, text, data``.
@@ -127,37 +142,44 @@ def feed_stream(
 
         def latestOffset(self) -> dict:
             self.position = self.position or 0
-            # Received before a stop, but not yet seen by the stream.
-            stored = MessageLog(log).read(self.position)
-            if stored is not None:
-                self.position += stored.num_rows
-                return {"seq": self.position}
-            frames, self.messages = receive(self.messages, self.position, batch_messages)
-            if frames:
-                MessageLog(log).write(self.position, frames)
-                self.position += len(frames)
+            end = self.position + batch_messages
+            while self.position < end:
+                # Received before a stop, but not yet seen by the stream.
+                stored = MessageLog(log).count(self.position)
+                if stored is not None:
+                    self.position += stored
+                    continue
+                wanted = min(FILE_MESSAGES, end - self.position)
+                frames, self.messages = receive(self.messages, self.position, wanted)
+                if frames:
+                    MessageLog(log).write(self.position, frames)
+                    self.position += len(frames)
+                if len(frames) < wanted:
+                    break
             return {"seq": self.position}
 
         def partitions(self, start: dict, end: dict) -> list[Span]:
             # A restarted stream plans its last batch before it asks for new messages.
             if self.position is None:
                 self.position = end["seq"]
-            return [Span(start["seq"], end["seq"])]
-
-        def read(self, partition: Span) -> Iterator[tuple]:
+            spans, position = [], start["seq"]
+            while position < end["seq"]:
+                following = position + (MessageLog(log).count(position) or end["seq"] - position)
+                spans.append(Span(position, following))
+                position = following
+            return spans
+
+        def read(self, partition: Span) -> Iterator[pa.RecordBatch]:
             position = partition.start
             while position < partition.end:
                 stored = MessageLog(log).read(position)
                 if stored is None:
-                    frames = receive(None, position, partition.end - position)[0]
-                else:
-                    frames = zip(*(column.to_pylist() for column in stored.columns))
-                found = 0
-                for found, frame in enumerate(frames, 1):
-                    yield tuple(frame)
-                if not found:
-                    raise RuntimeError(f"message {position} of the feed is neither stored nor sent again")
-                position += found
+                    frames = receive(None, position, min(FILE_MESSAGES, partition.end - position))[0]
+                    if not frames:
+                        raise RuntimeError(f"message {position} of the feed is neither stored nor sent again")
+                    stored = _table(frames)
+                yield from stored.to_batches()
+                position += stored.num_rows
 
     class Feed(DataSource):
         @classmethod

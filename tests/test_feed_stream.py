@@ -147,3 +147,20 @@ def test_small_batches_rewrite_only_their_parts(spark, scratch):
         assert len([f for f in os.listdir(f"{scratch}/v={batch_id}") if f.startswith("part=")]) == 1
     expected = everything.where("k <> 7").unionByName(spark.createDataFrame([(7, 3)], "k bigint, n bigint"))
     assert rows_of(KeyedState(spark, scratch, "k bigint, n bigint", "k", parts=16).newest()) == rows_of(expected)
+
+
+def test_a_waiting_feed_is_taken_in_few_batches(spark, scratch):
+    """All that waits is one batch, in files that several tasks read."""
+    batches = []
+
+    def store(batch, batch_id):
+        batches.append(batch.rdd.getNumPartitions())
+        batch.write.parquet(f"{scratch}/out/{batch_id}")
+
+    sent = [f"m{i}" for i in range(25_000)]
+    frames = feed_stream(spark, lambda position: iter(sent[position:]), log=f"{scratch}/log")
+    query = frames.writeStream.foreachBatch(store).option("checkpointLocation", f"{scratch}/progress").start()
+    query.processAllAvailable()
+    query.stop()
+    assert batches == [3]
+    assert [r.text for r in spark.read.parquet(f"{scratch}/out/0").orderBy("seq").collect()] == sent
