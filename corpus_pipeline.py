@@ -17,7 +17,7 @@ from logfold.sources.tables import read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents that the classifier finds toxic, as learned from the table ``labels``."""
-    known = languages.fit_language_model(docs, rows_per_language=2_000)
+    known = languages.fit_language_model(docs)
     model = toxicity.fit_toxicity(docs, read_table(spark, sf_dir, "labels"), known)
     return toxicity.score_toxicity(docs, model).where("predicted = 0").select(*docs.columns)
 

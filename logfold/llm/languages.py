@@ -51,24 +51,16 @@ class LanguageModel:
         return per_text(np.add, self.words(words), words.first, 0).argmax(axis=0)
 
 
-def fit_language_model(
-    labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", rows_per_language: int = 20_000
-) -> LanguageModel:
-    """Count trigrams per language over labelled rows.
-
-    At most about ``rows_per_language`` rows of each language are read,
-    chosen by a hash of ``key``; rows with a null text or language teach
-    nothing.  The counts are summed by Spark, and the driver gets one number
+def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
+    """Count trigrams per language over all labelled rows.
+
+    Rows with a null text or language teach nothing.  The counts are summed by Spark, and the driver gets one number
     for each trigram and language.
     """
     rows = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
-    found = {r[0]: r[1] for r in rows.groupBy(lang).count().collect()}
-    if not found:
+    languages = sorted(row[0] for row in rows.select(lang).distinct().collect())
+    if not languages:
         return LanguageModel([], np.zeros((0, CODES), np.float32))
-    if max(found.values()) > rows_per_language:
-        share = F.create_map(*[F.lit(x) for k, n in found.items() for x in (k, min(1.0, rows_per_language / n))])
-        point = F.pmod(F.xxhash64(key), F.lit(1 << 20)) / float(1 << 20)
-        rows = rows.where(point < F.element_at(share, F.col(lang)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -91,7 +83,6 @@ def fit_language_model(
         .agg(F.sum("n").alias("n"))
         .toPandas()
     )
-    languages = sorted(found)
     table = np.full((len(languages), CODES), 0.5)
     row = counts["lang"].map({k: i for i, k in enumerate(languages)}).to_numpy(int)
     table[row, counts["code"].to_numpy(int)] += counts["n"].to_numpy(float)

@@ -36,7 +36,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from labelled ones that are not held out."""
     documents = read_table(spark, data_dir, "documents")
-    known = languages.fit_language_model(documents.where(~held_out()), rows_per_language=2_000)
+    known = languages.fit_language_model(documents.where(~held_out()))
     labels = read_table(spark, data_dir, "labels").where(~held_out())
     model = toxicity.fit_toxicity(documents, labels, known)
     scored = toxicity.score_toxicity(documents.select("doc_id", "text"), model)

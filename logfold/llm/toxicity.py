@@ -3,13 +3,15 @@
 Every word is the sum of hashed embeddings of itself and its beginnings, so
 inflected forms share what is learned.  Filters over one, two and three
 neighbouring words are max-pooled over the text and joined by a logistic
-unit.  The network is trained in numpy on a bounded sample of labelled
-texts; a part of the sample sets the decision threshold of each language,
-and scores are shifted so that the threshold lies at 0.5.
+unit.  The network learns from all labelled texts: in each round every task
+trains a copy on its own texts, and the next round starts from their mean.
+A fifth of the texts is kept back to set the decision threshold of each
+language, and scores are shifted so that the threshold lies at 0.5.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logfold.llm.batches import ByteWords, add_columns, per_text
+from logfold.llm.batches import ByteWords, add_columns, per_text, slices
 from logfold.llm.languages import LanguageModel
+from logfold.sources.sinks import stored
 
 BUCKETS = 1 << 16
 DIMENSIONS = 12
@@ -28,6 +31,12 @@ FILTERS = 6
 #: Bytes of the word beginnings that get an embedding; the whole word comes last.
 BEGINNINGS = (4, 5, 6, 7)
 PIECES = len(BEGINNINGS) + 1
+#: Texts of one gradient step.
+GROUP = 32
+#: Labelled texts in one stored file, the least that a task trains on if there are more.
+FILE_TEXTS = 16_384
+#: Arrays of tasks are added up in so many parts.
+PARTS = 64
 
 
 def piece_ids(words: ByteWords) -> np.ndarray:
@@ -61,6 +70,20 @@ class Network:
         self.weights = np.full(FILTERS * len(WIDTHS), 0.3, np.float32)
         self.offset = np.float32(-1)
 
+    def _arrays(self) -> list[np.ndarray]:
+        return [self.embeddings, *self.filters, self.bias, self.weights]
+
+    def numbers(self) -> np.ndarray:
+        """All that is learned, in one array."""
+        return np.concatenate([a.ravel() for a in self._arrays()] + [[self.offset]]).astype(float)
+
+    def set_numbers(self, numbers: np.ndarray) -> None:
+        at = 0
+        for array in self._arrays():
+            array[...] = numbers[at : at + array.size].reshape(array.shape)
+            at += array.size
+        self.offset = np.float32(numbers[at])
+
     def _forward(self, ids: np.ndarray, first: np.ndarray):
         counts = np.diff(first)
         # Zeros behind every text keep a window from reading the next one.
@@ -122,59 +145,101 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(logits - limits, -30, 30).astype(float)))
 
 
-def _association(ids: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """How far each piece's texts are from the usual share of toxic ones, from -1 to 1."""
-    seen = np.zeros((2, BUCKETS))
-    for pieces, label in zip(ids, labels):
-        seen[int(label), np.unique(pieces)] += 1
-    total, share = seen.sum(axis=0), labels.mean()
-    return np.clip((seen[1] - share * total) / (np.sqrt(total * share * (1 - share)) + 1) / 10, -1, 1)
-
-
-def _threshold(logits: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> float:
-    """Middle of the range of thresholds with the fewest weighted mistakes."""
-    order = np.argsort(logits)
-    logits, labels, weights = logits[order], labels[order], weights[order]
-    missed = np.concatenate([[0], np.cumsum(weights * labels)])
-    false = np.concatenate([np.cumsum((weights * (1 - labels))[::-1])[::-1], [0]])
+def _association(seen: np.ndarray, share: float, texts: int) -> np.ndarray:
+    """How far each piece's texts are from the usual share of toxic ones, from -1 to 1.
+
+    ``seen`` counts the texts of each label with a piece.  From 8,000 texts on
+    the result no longer grows with their number.
+    """
+    total = seen.sum(axis=0)
+    apart = (seen[1] - share * total) / (np.sqrt(total * share * (1 - share)) + 1)
+    return np.clip(apart * min(1.0, 8_000 / texts) ** 0.5 / 10, -1, 1)
+
+
+def _threshold(logits: np.ndarray, clean: np.ndarray, toxic: np.ndarray) -> float:
+    """Middle of the range of thresholds with the fewest mistakes; ``logits`` are distinct and rise."""
+    missed = np.concatenate([[0], np.cumsum(toxic)])
+    false = np.concatenate([np.cumsum(clean[::-1])[::-1], [0]])
     wrong = missed + false
     edges = np.concatenate([[logits[0] - 1], (logits[1:] + logits[:-1]) / 2, [logits[-1] + 1]])
-    return float(np.median(edges[wrong <= wrong.min() + 1e-9]))
+    return float(np.median(edges[wrong == wrong.min()]))
 
 
-def train_toxicity(
-    texts: list[str], labels: np.ndarray, languages: LanguageModel, negative_weight: float = 1.0, steps: int = 1_200, group: int = 32
-) -> ToxicityModel:
-    """Train on texts with labels 0 and 1; ``negative_weight`` undoes a sampling of label 0."""
-    count = len(languages.languages) + 1
-    if not 0 < labels.sum() < len(labels):
-        return ToxicityModel(None, languages, np.zeros(count))
-    ids, spoken = [], []
-    for start in range(0, len(texts), 256):
-        words = ByteWords(texts[start : start + 256])
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[ByteWords, np.ndarray]]:
+    """Words and labels of some texts at a time."""
+    for batch in batches:
+        for part in slices(batch, "text"):
+            yield ByteWords(part.column("text").to_pylist()), part.column("label").to_numpy()
+
+
+def _total(rows: DataFrame, of_task: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray:
+    """Sum of the arrays that ``of_task`` makes of the rows of each task, added up by Spark."""
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = [part.tobytes() for part in np.array_split(of_task(batches), PARTS)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array(numbers, pa.binary())], ["part", "numbers"])
+
+    def add(found: pa.Table) -> pa.Table:
+        # In a fixed order, so that every run gets the same sum.
+        total = sum(np.frombuffer(numbers) for numbers in sorted(found["numbers"].to_pylist()))
+        return pa.table({"part": found["part"][:1], "numbers": pa.array([total.tobytes()], pa.binary())})
+
+    schema = "part int, numbers binary"
+    added = rows.mapInArrow(parts, schema).groupBy("part").applyInArrow(add, schema).collect()
+    return np.concatenate([np.frombuffer(row.numbers) for row in sorted(added)])
+
+
+def _count_pieces(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    seen = np.zeros((2, BUCKETS))
+    for words, labels in _texts(batches):
         pieces = piece_ids(words)
-        ids += [pieces[a:b] for a, b in zip(words.first, words.first[1:])]
-        spoken.append(languages.best(words) if languages.languages else np.zeros(len(words.counts), int))
-    spoken = np.concatenate(spoken)
-    draw = np.random.default_rng(11)
-    order = draw.permutation(len(ids))
-    held, learned = order[: len(order) // 5], order[len(order) // 5 :]
-    if len({*labels[held]}) < 2 or len({*labels[learned]}) < 2:
-        held = learned = order
-    pack = lambda some: (np.concatenate([ids[i] for i in some]), np.concatenate([[0], np.cumsum([len(ids[i]) for i in some])]))
-    network = Network(_association([ids[i] for i in learned], labels[learned]))
-    steps = min(steps, 20 * len(learned) // group + 1)  # small samples are read twenty times
-    for step in range(steps):
-        some = draw.choice(learned, min(group, len(learned)), replace=False)
-        network.train(*pack(some), labels[some], rate=0.5 / (1 + 5 * step / steps))
-    logits = np.concatenate([network.scores(*pack(held[i : i + 256])) for i in range(0, len(held), 256)])
-    weights = np.where(labels[held] == 1, 1.0, negative_weight)
-    thresholds = np.full(count, _threshold(logits, labels[held], weights))
-    for i in range(count - 1):
-        own = spoken[held] == i
-        if labels[held][own].sum() >= 4 and (1 - labels[held][own]).sum() >= 4:
-            thresholds[i] = _threshold(logits[own], labels[held][own], weights[own])
-    return ToxicityModel(network, languages, thresholds)
+        for label, a, b in zip(labels, words.first, words.first[1:]):
+            seen[label, np.unique(pieces[a:b])] += 1
+    return seen.ravel()
+
+
+def _train_round(rows: DataFrame, network: Network, rate: float, seed: int) -> None:
+    """Train a copy of the network in every task and take their mean, weighted by texts."""
+
+    def train(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        own = Network(np.zeros(BUCKETS))
+        own.set_numbers(start)
+        draw, texts = np.random.default_rng(seed), 0
+        for words, labels in _texts(batches):
+            pieces, counts, order = piece_ids(words), words.counts, draw.permutation(len(labels))
+            for some in np.array_split(order, -(-len(order) // GROUP)):
+                ids = np.concatenate([pieces[words.first[i] : words.first[i + 1]] for i in some])
+                own.train(ids, np.concatenate([[0], np.cumsum(counts[some])]), labels[some].astype(np.float32), rate)
+            texts += len(labels)
+        return np.append(own.numbers() * texts, texts)
+
+    start = network.numbers()
+    total = _total(rows, train)
+    network.set_numbers(total[:-1] / total[-1])
+
+
+def _thresholds(rows: DataFrame, network: Network, languages: LanguageModel) -> np.ndarray:
+    """Best threshold of each language and, last, of all texts, to a thousandth."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, labels in _texts(batches):
+            spoken = languages.best(words) if languages.languages else np.zeros(len(labels), int)
+            logits = np.round(network.scores(piece_ids(words), words.first) * 1000).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(spoken), pa.array(logits), pa.array(labels)], ["language", "logit", "label"])
+
+    scored = rows.mapInArrow(score, "language bigint, logit bigint, label int").groupBy("language", "logit")
+    found = scored.agg(F.count_if(F.col("label") == 0).alias("clean"), F.count_if(F.col("label") == 1).alias("toxic")).toPandas()
+
+    def best(part) -> float:
+        part = part.groupby("logit")[["clean", "toxic"]].sum().sort_index()
+        return _threshold(part.index.to_numpy() / 1000, part["clean"].to_numpy(), part["toxic"].to_numpy())
+
+    thresholds = np.full(len(languages.languages) + 1, best(found))
+    for i in range(len(languages.languages)):
+        own = found[found["language"] == i]
+        if own["clean"].sum() >= 4 and own["toxic"].sum() >= 4:
+            thresholds[i] = best(own)
+    return thresholds
 
 
 def fit_toxicity(
@@ -184,30 +249,39 @@ def fit_toxicity(
     key: str = "doc_id",
     text: str = "text",
     label: str = "toxic",
-    rows_per_label: int = 4_000,
-    longest: int = 200_000,
+    least_rounds: int = 3,
 ) -> ToxicityModel:
-    """Train on a bounded sample of the documents that ``labels`` names.
+    """Train on all documents that ``labels`` names.
 
-    The driver trains on about ``rows_per_label`` texts of each label at most,
-    chosen by a hash of ``key`` among those of up to ``longest`` characters.
-    Rows with a null label or text teach nothing.
+    Every text is read ``least_rounds`` times, few texts up to twenty times.
+    The driver gets the network after each round and counts of scores, but no
+    texts.  Rows with a null label or text teach nothing.
     """
-    known = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(key, F.col(label).alias("__label"))
-    found = {r[0]: r[1] for r in known.groupBy("__label").count().collect()}
-    shares = {k: min(1.0, rows_per_label / n) for k, n in found.items()}
-    point = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 20)) / float(1 << 20)
-    sample = known.where(point < F.when(F.col("__label") == 1, shares.get(1, 0.0)).otherwise(shares.get(0, 0.0)))
+    known = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(key, F.col(label).cast("int").alias("__label"))
+    mixed = F.xxhash64(key, F.lit("order"))
     rows = (
-        documents.where(F.length(text) <= longest)
+        documents.where(F.col(text).isNotNull())
         .select(key, F.col(text).alias("__text"))
-        .join(F.broadcast(sample), key)  # at most about twice rows_per_label rows
-        .select("__text", "__label", F.col(key).alias("__key"))
-        .toPandas()
-        .sort_values("__key", kind="stable")
+        .join(known, key)
+        .select(F.col("__text").alias("text"), F.col("__label").alias("label"), mixed.alias("place"))
+        .repartition(-(-known.count() // FILE_TEXTS) or 1, "place")
+        .sortWithinPartitions("place", "text")
     )
-    weight = shares.get(1, 1.0) / shares.get(0, 1.0)
-    return train_toxicity(rows["__text"].tolist(), rows["__label"].to_numpy(np.float32), languages, weight)
+    rows = stored(rows, "labelled-texts").withColumn("held", F.pmod("place", F.lit(5)) == 0)
+    found = {(r.held, r.label): r["count"] for r in rows.groupBy("held", "label").count().collect()}
+    if len({label for _, label in found}) < 2:
+        return ToxicityModel(None, languages, np.zeros(len(languages.languages) + 1))
+    held, learned = rows.where("held").select("text", "label"), rows.where("NOT held").select("text", "label")
+    if len(found) < 4:  # too few texts to keep some back
+        held = learned = rows.select("text", "label")
+        found = {(False, label): sum(found.get((h, label), 0) for h in (True, False)) for label in (0, 1)}
+    clean, toxic = found[False, 0], found[False, 1]
+    seen = _total(learned, _count_pieces).reshape(2, BUCKETS)
+    network = Network(_association(seen, toxic / (clean + toxic), clean + toxic))
+    rounds = min(20, max(least_rounds, -(-38_400 // (clean + toxic))))
+    for i in range(rounds):
+        _train_round(learned, network, 0.5 / (1 + 5 * i / rounds), seed=i)
+    return ToxicityModel(network, languages, _thresholds(held, network, languages))
 
 
 SCORED = T.StructType([T.StructField("score", T.DoubleType()), T.StructField("predicted", T.IntegerType())])

@@ -95,6 +95,19 @@ def test_toxicity_on_held_out_texts(spark, table):
     assert {r.score for r in toxicity.score_toxicity(new, untaught).collect()} == {0.0}
 
 
+def test_toxicity_learns_from_long_texts(spark):
+    """Only long texts show the invented insult."""
+    draw = random.Random(6)
+    made = [(i, text_of(draw, "aa", 60), 0) for i in range(200)]
+    made += [(200 + i, " ".join([text_of(draw, "aa", 400, True)] * 100), 1) for i in range(20)]
+    assert min(len(text) for _, text, toxic in made if toxic) > 200_000
+    known = spark.createDataFrame(made, "doc_id bigint, text string, toxic int")
+    nobody = languages.LanguageModel([], np.zeros((0, languages.CODES), np.float32))
+    model = toxicity.fit_toxicity(known.drop("toxic"), known.select("doc_id", "toxic"), nobody)
+    scores = model.scores([text_of(draw, "aa", 60, True), text_of(draw, "aa", 60)])
+    assert scores[0] > 0.5 > scores[1]
+
+
 def test_mix_reaches_its_targets(table, rows, empty):
     mixed = mixing.mix_sources(table).collect()
     assert len(mixed) == len(rows)
