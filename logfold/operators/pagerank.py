@@ -16,6 +16,8 @@ before, the same holds ever after, so what is missing is at most
 ``q / (1 - q)`` times the last rise.  That bounds the relative error of every
 single rank.
 
+Nodes get numbers first, so that steps exchange numbers and not names.
+
 Each step's table is cached, so the next step's plan starts from it, and no
 job runs between checkpoints.  Every ``checkpoint_every`` steps the table is
 checkpointed to the session's checkpoint folder (cutting the lineage, so a
@@ -29,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logfold.config import ensure_checkpoint_dir
+from logfold.sources.sinks import stored
 
 
 def pagerank(
@@ -49,17 +52,22 @@ def pagerank(
     """
     ensure_checkpoint_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    names = stored(nodes.select(F.col(node_col).alias("name")).distinct().withColumn("v", F.monotonically_increasing_id()), "nodes")
+    n = names.count()
+    if n == 0:
+        return names.select(F.col("name").alias(node_col), F.lit(0.0).alias("rank"))
     # Nodes by ``v`` and edges by ``src`` share one hash partitioning, so a
     # step's join needs no exchange and only the per-target sum shuffles.
-    nodes = nodes.select(F.col(node_col).alias("v")).distinct().repartition(parts, "v").checkpoint()
-    n = nodes.count()
-    if n == 0:
-        return nodes.select(F.col("v").alias(node_col), F.lit(0.0).alias("rank"))
+    nodes = names.where("name IS NOT NULL").select("v").repartition(parts, "v").checkpoint()
 
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
+    sources = names.join(out_deg, F.col("name") == F.col("src")).select("src", F.col("v").alias("from"), (F.lit(1.0) / F.col("deg")).alias("w"))
+    targets = names.select(F.col("name").alias("dst"), F.col("v").alias("to"))
     weighted = (
-        edges.join(out_deg, "src")
-        .select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"))
+        edges.join(sources, "src")
+        .select("dst", "from", "w")
+        .join(targets, "dst")
+        .select(F.col("from").alias("src"), F.col("to").alias("dst"), "w")
         .repartition(parts, "src")
         .checkpoint()
     )
@@ -98,6 +106,6 @@ def pagerank(
             cached.append(x)
 
     total = x.agg(F.sum("x").alias("t"))
-    return x.crossJoin(total).select(
-        F.col("v").alias(node_col), (F.col("x") / F.col("t")).alias("rank")
+    return x.join(names, "v").crossJoin(total).select(
+        F.col("name").alias(node_col), (F.col("x") / F.col("t")).alias("rank")
     )
