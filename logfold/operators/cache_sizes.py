@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from logfold.sources.sinks import stored
 
 #: The driver holds one number for every two blocks.
-MOST_BLOCKS = 1024
+MOST_BLOCKS = 2048
 RESULT = "n_pages bigint, n_hits bigint, hit_rate double"
 
 
@@ -59,7 +59,7 @@ def _blocks_of_time(rows: DataFrame, count: int) -> DataFrame:
     return Bucketizer(splits=ends, inputCol="time", outputCol="block").transform(rows).withColumn("block", F.col("block").cast("int"))
 
 
-def hits_by_cache_size(requests: DataFrame, page: str, time: str, block_rows: int = 1 << 20) -> DataFrame:
+def hits_by_cache_size(requests: DataFrame, page: str, time: str, block_rows: int = 1 << 18) -> DataFrame:
     """``n_pages, n_hits, hit_rate`` of caches for 1, 2, 4 and more pages, up to one that holds all.
 
     Requests count in order of the whole number ``time``, ties by ``page``.  A
@@ -79,8 +79,8 @@ def hits_by_cache_size(requests: DataFrame, page: str, time: str, block_rows: in
 
     # Pages last requested in a block (row) or one before it, and not again before another (column).
     kept = np.zeros((blocks, blocks + 1), np.int64)
-    for block, following, n in spans.groupBy("block", F.coalesce("next", F.lit(blocks))).count().collect():
-        kept[block, following] = n
+    block, following, n = spans.groupBy("block", F.coalesce("next", F.lit(blocks))).count().toArrow().columns
+    kept[block.to_numpy(), following.to_numpy()] = n.to_numpy()
     kept = kept[:, ::-1].cumsum(axis=1)[:, ::-1].cumsum(axis=0)
 
     def carry(spans: pa.Table) -> pa.Table:
