@@ -4,7 +4,9 @@ The caller brings the client: a function that connects and yields messages.
 One connection receives.  What it received is stored in a log folder before
 the stream hears of it, and tasks read it from there, so a stop loses nothing
 and only positions pass through the driver.  A batch takes all that is waiting,
-in many files that tasks read side by side.
+in many files that tasks read side by side.  Clients that get many messages at
+once can hand them on as Arrow batches, which are stored without a look at
+each message.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ import time
 import uuid
 from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -39,12 +42,35 @@ class Frame(NamedTuple):
 
 
 #: Gets the number of messages received so far and yields the next ones: text,
-#: bytes, frames, or ``None`` when nothing is waiting, which ends the batch.
-Client = Callable[[int], Iterator[str | bytes | Frame | None]]
+#: bytes, frames, Arrow batches with the columns of many frames, or ``None``
+#: when nothing is waiting, which ends the batch.
+Client = Callable[[int], Iterator[str | bytes | Frame | pa.RecordBatch | None]]
 
 
-def _table(frames: list[Frame]) -> pa.Table:
-    return pa.table([pa.array(column, field.type) for column, field in zip(zip(*frames), _STORED)], _STORED)
+class Received:
+    """Messages in the order in which they came, one by one or many at a time."""
+
+    def __init__(self):
+        self.count, self._tables, self._frames = 0, [], []
+
+    def add(self, frame: Frame) -> None:
+        self._frames.append(frame)
+        self.count += 1
+
+    def add_batch(self, batch: pa.RecordBatch) -> None:
+        self._close()
+        self._tables.append(pa.Table.from_batches([batch]).select(_STORED.names).cast(_STORED))
+        self.count += batch.num_rows
+
+    def _close(self) -> None:
+        if self._frames:
+            columns = [pa.array(column, field.type) for column, field in zip(zip(*self._frames), _STORED)]
+            self._tables.append(pa.table(columns, _STORED))
+            self._frames = []
+
+    def table(self) -> pa.Table:
+        self._close()
+        return pa.concat_tables(self._tables)
 
 
 class MessageLog:
@@ -72,14 +98,14 @@ class MessageLog:
         with system.open_input_file(path) as file:
             return pq.read_metadata(file).num_rows
 
-    def write(self, position: int, frames: list[Frame]) -> None:
+    def write(self, position: int, messages: pa.Table) -> None:
         """Store messages as one file; it appears whole or not at all."""
         system, path = self._file(position)
         folder = path.rsplit("/", 1)[0]
         unfinished = f"{folder}/_{uuid.uuid4().hex}"
         system.create_dir(folder, recursive=True)
         with system.open_output_stream(unfinished) as file:
-            pq.write_table(_table(frames), file)
+            pq.write_table(messages, file)
         system.move(unfinished, path)
 
 
@@ -95,7 +121,7 @@ def feed_stream(
     connect: Client,
     attempts: int = 3,
     wait_s: float = 1.0,
-    batch_messages: int = 200_000,
+    batch_messages: int = 1_000_000,
     log: str | None = None,
 ) -> DataFrame:
     """Messages of a feed as a stream of ``seq, received_at, text, data``.
@@ -110,13 +136,13 @@ def feed_stream(
     """
     log = log or scratch_path(spark, "feed")
 
-    def receive(messages: Iterator | None, position: int, count: int) -> tuple[list[Frame], Iterator | None]:
-        frames: list[Frame] = []
+    def receive(messages: Iterator | None, position: int, count: int) -> tuple[Received, Iterator | None]:
+        received = Received()
         failures = 0
-        while len(frames) < count:
+        while received.count < count:
             try:
                 if messages is None:
-                    messages = connect(position + len(frames))
+                    messages = connect(position + received.count)
                 message = next(messages, None)
             except Exception:
                 failures += 1
@@ -128,11 +154,17 @@ def feed_stream(
             if message is None:
                 break
             failures = 0
+            if isinstance(message, pa.RecordBatch):
+                room = count - received.count
+                received.add_batch(message.slice(0, room))
+                if message.num_rows > room:
+                    messages = chain([message.slice(room)], messages)
+                continue
             if not isinstance(message, Frame):
                 text, data = (message, None) if isinstance(message, str) else (None, bytes(message))
-                message = Frame(position + len(frames), datetime.now(timezone.utc), text, data)
-            frames.append(message)
-        return frames, messages
+                message = Frame(position + received.count, datetime.now(timezone.utc), text, data)
+            received.add(message)
+        return received, messages
 
     class Reader(DataSourceStreamReader):
         position = messages = None
@@ -150,11 +182,11 @@ def feed_stream(
                     self.position += stored
                     continue
                 wanted = min(FILE_MESSAGES, end - self.position)
-                frames, self.messages = receive(self.messages, self.position, wanted)
-                if frames:
-                    MessageLog(log).write(self.position, frames)
-                    self.position += len(frames)
-                if len(frames) < wanted:
+                received, self.messages = receive(self.messages, self.position, wanted)
+                if received.count:
+                    MessageLog(log).write(self.position, received.table())
+                    self.position += received.count
+                if received.count < wanted:
                     break
             return {"seq": self.position}
 
@@ -174,10 +206,10 @@ def feed_stream(
             while position < partition.end:
                 stored = MessageLog(log).read(position)
                 if stored is None:
-                    frames = receive(None, position, min(FILE_MESSAGES, partition.end - position))[0]
-                    if not frames:
+                    received = receive(None, position, min(FILE_MESSAGES, partition.end - position))[0]
+                    if not received.count:
                         raise RuntimeError(f"message {position} of the feed is neither stored nor sent again")
-                    stored = _table(frames)
+                    stored = received.table()
                 yield from stored.to_batches()
                 position += stored.num_rows
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from datetime import datetime, timezone
 
+import pyarrow as pa
 import pytest
 from conftest import data_dir, rows_of
 from pyspark.sql import functions as F
@@ -164,3 +165,25 @@ def test_a_waiting_feed_is_taken_in_few_batches(spark, scratch):
     query.stop()
     assert batches == [3]
     assert [r.text for r in spark.read.parquet(f"{scratch}/out/0").orderBy("seq").collect()] == sent
+
+
+def test_messages_that_come_many_at_a_time(spark, scratch):
+    """Arrow batches larger than a micro-batch, single frames between them and a broken connection; made-up messages."""
+    at = datetime(2024, 5, 1, tzinfo=timezone.utc)
+    frames = [Frame(7 * i, at, None if i % 3 == 0 else f"t{i}", b"b" if i % 3 == 0 else None) for i in range(50)]
+
+    def client(position):
+        yield from frames[position : position + 2]
+        if position + 2 < len(frames):
+            yield pa.RecordBatch.from_pylist([f._asdict() for f in frames[position + 2 : position + 30]])
+        if position + 30 < len(frames):
+            raise ConnectionError("broken off")
+
+    arrived = feed_stream(spark, client, wait_s=0, batch_messages=9, log=f"{scratch}/log")
+    query = arrived.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/progress").start(f"{scratch}/out")
+    query.processAllAvailable()
+    sizes = [progress["numInputRows"] for progress in query.recentProgress if progress["numInputRows"]]
+    query.stop()
+    assert sizes == [9, 9, 9, 9, 9, 5]
+    found = spark.read.parquet(f"{scratch}/out").orderBy("seq").collect()
+    assert [(r.seq, r.text, r.data and bytes(r.data)) for r in found] == [(f.seq, f.text, f.data) for f in frames]
