@@ -172,12 +172,13 @@ DECODED = T.StructType([T.StructField("decoded", T.BinaryType())])
 def piece_encoder(ranks: dict[bytes, int], pattern: str) -> PieceEncoder:
     merges, split = BytePairs(ranks), regex.compile(pattern)
 
-    def encode_pieces(pieces: list[bytes]) -> list[bytes]:
+    def encode_pieces(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         texts = [piece.decode() for piece in pieces]
         words = [[p] if p.isalpha() or t[1:].isalpha() and t[0] == " " else [w.encode() for w in split.findall(t)] for p, t in zip(pieces, texts)]
         distinct = list(set().union(*words))
         known = dict(zip(distinct, merges.encode(distinct)))
-        return [known[each[0]] if len(each) == 1 else b"".join([known[w] for w in each]) for each in words]
+        ids = [known[each[0]] if len(each) == 1 else b"".join([known[w] for w in each]) for each in words]
+        return np.frombuffer(b"".join(ids), "<u4"), np.array([len(each) // 4 for each in ids], np.int64)
 
     return PieceEncoder(encode_pieces, slots=1 << 18)
 

@@ -64,13 +64,13 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class PieceEncoder:
     """Turns texts into token ids and remembers short pieces.
 
-    ``encode_pieces`` gets distinct pieces as UTF-8 and returns the ids of
-    each as little-endian unsigned 32-bit integers.  The memory is a table of
+    ``encode_pieces`` gets distinct pieces as UTF-8 and returns all their ids
+    in order and the number of ids of each.  The memory is a table of
     ``slots`` places in which a new piece takes the place of an older one, so
     it never grows.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[bytes]], list[bytes]], slots: int = 1 << 21):
+    def __init__(self, encode_pieces: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], slots: int = 1 << 21):
         self.encode_pieces = encode_pieces
         self.bits = np.uint64(65 - slots.bit_length())
         self.keys = np.zeros((slots, 3), np.uint64)
@@ -85,34 +85,41 @@ class PieceEncoder:
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
         sizes = np.diff(starts, append=offsets[-1])
         words = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
-        keys = np.empty((len(starts), 3), np.uint64)
-        for i in range(3):
-            keys[:, i] = words[np.minimum(starts + 8 * i, len(words) - 1)] & _MASKS[np.clip(sizes - 8 * i, 0, 8)]
-        keys[:, 2] = keys[:, 2] & _MASKS[7] | np.minimum(sizes, 255).astype(np.uint64) << np.uint64(56)
-        mixed = keys[:, 0] ^ keys[:, 1] * _MIX ^ keys[:, 2] * (_MIX * _MIX)
+        keys = [words[starts] & _MASKS[np.minimum(sizes, 8)], np.zeros(len(starts), np.uint64), np.minimum(sizes, 255).astype(np.uint64) << np.uint64(56)]
+        longer = np.flatnonzero(sizes > 8)
+        keys[1][longer] = words[np.minimum(starts[longer] + 8, len(words) - 1)] & _MASKS[np.minimum(sizes[longer] - 8, 8)]
+        longer = longer[sizes[longer] > 16]
+        keys[2][longer] |= words[np.minimum(starts[longer] + 16, len(words) - 1)] & _MASKS[np.minimum(sizes[longer] - 16, 7)]
+        mixed = keys[0] ^ keys[1] * _MIX ^ keys[2] * (_MIX * _MIX)
         mixed = (mixed ^ mixed >> np.uint64(32)) * _MIX
         slot = ((mixed ^ mixed >> np.uint64(29)) * _MIX >> self.bits).astype(np.int64)
-        hit = (sizes <= KEY_BYTES) & (self.keys[slot] == keys).all(axis=1)
+        short, known = sizes <= KEY_BYTES, self.keys[slot]
+        hit = short & (known[:, 0] == keys[0]) & (known[:, 1] == keys[1]) & (known[:, 2] == keys[2])
+        # A piece may also have the place beside its own, if that was taken.
+        other = np.flatnonzero(short & ~hit)
+        other = other[self.counts[slot[other]] > 0]
+        slot[other] ^= 1
+        known = self.keys[slot[other]]
+        hit[other] = (known[:, 0] == keys[0][other]) & (known[:, 1] == keys[1][other]) & (known[:, 2] == keys[2][other])
         missed = np.flatnonzero(~hit)
         raw = data.tobytes()
-        spans = [raw[a : a + n] for a, n in zip(starts[missed].tolist(), sizes[missed].tolist())]
+        spans = [raw[a:b] for a, b in zip(starts[missed].tolist(), (starts + sizes)[missed].tolist())]
         distinct = {piece: i for i, piece in enumerate(dict.fromkeys(spans))}
-        encoded = self.encode_pieces(list(distinct))
-        found = [encoded[distinct[piece]] for piece in spans]
+        encoded, each = self.encode_pieces(list(distinct))
+        which = np.fromiter(map(distinct.__getitem__, spans), np.int64, len(spans))
+        long = each[which]
 
-        counts = np.zeros(len(starts), np.int64)
-        counts[hit] = self.counts[slot[hit]]
-        counts[missed] = [len(ids) // 4 for ids in found]
+        counts = self.counts[slot].astype(np.int64)
+        counts[missed] = long
         ends = np.cumsum(counts)
+        begins = ends - counts
         out = np.empty(ends[-1], np.uint32)
         rows = np.flatnonzero(hit)
-        table, begin = self.ids[slot[rows]], (ends - counts)[rows]
         for i in range(KEY_IDS):
-            some = counts[rows] > i
-            out[begin[some] + i] = table[some, i]
-        fresh = np.frombuffer(b"".join(found), "<u4")
-        long = counts[missed]
-        out[np.repeat((ends - counts)[missed] - (np.cumsum(long) - long), long) + np.arange(len(fresh))] = fresh
+            rows = rows[counts[rows] > i]
+            out[begins[rows] + i] = self.ids[slot[rows], i]
+        within = np.arange(long.sum()) - np.repeat(np.cumsum(long) - long, long)
+        out[np.repeat(begins[missed], long) + within] = encoded[np.repeat((np.cumsum(each) - each)[which], long) + within]
 
         keep = (sizes[missed] <= KEY_BYTES) & (long <= KEY_IDS)
         at, into = missed[keep], slot[missed[keep]]
@@ -120,8 +127,8 @@ class PieceEncoder:
         owner = dict(zip(into.tolist(), range(len(into))))
         into, own = np.fromiter(owner, np.int64, len(owner)), np.fromiter(owner.values(), np.int64, len(owner))
         at = at[own]
-        self.keys[into], self.counts[into] = keys[at], counts[at]
+        self.keys[into], self.counts[into] = np.stack([key[at] for key in keys], axis=1), counts[at]
         for i in range(KEY_IDS):
             some = counts[at] > i
-            self.ids[into[some], i] = out[(ends - counts)[at[some]] + i]
+            self.ids[into[some], i] = out[begins[at[some]] + i]
         return out, np.concatenate([[0], ends])[np.searchsorted(starts, offsets)]

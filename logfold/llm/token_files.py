@@ -13,8 +13,8 @@ that says where those begin:
 from __future__ import annotations
 
 import struct
-from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -142,23 +142,22 @@ def tokenizer_pieces(definition: str) -> PieceEncoder:
     tokenizer.encode_special_tokens = True
     model, letters = tokenizer.model, byte_letters()
 
-    def encode_pieces(pieces: list[bytes]) -> list[bytes]:
-        out: list[bytes] = []
+    def encode_pieces(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        out: list[list[int]] = []
         mixed: list[int] = []
         for i, piece in enumerate(pieces):
             # Letters, with a space before them or not, are one word, which the model takes as it is.
             if piece.isalpha() or piece[:1] == b" " and piece[1:].decode().isalpha():
-                tokens = model.tokenize(piece.decode("latin-1").translate(letters))
-                out.append(array("I", [t.id for t in tokens]).tobytes())
+                out.append([t.id for t in model.tokenize(piece.decode("latin-1").translate(letters))])
             else:
-                out.append(b"")
+                out.append([])
                 mixed.append(i)
         for start in range(0, len(mixed), 1024):
             some = mixed[start : start + 1024]
             encoded = tokenizer.encode_batch_fast([pieces[i].decode() for i in some], add_special_tokens=False)
             for i, each in zip(some, encoded):
-                out[i] = np.array(each.ids, "<u4").tobytes()
-        return out
+                out[i] = each.ids
+        return np.fromiter(chain.from_iterable(out), np.uint32), np.fromiter(map(len, out), np.int64, len(out))
 
     return PieceEncoder(encode_pieces)
 

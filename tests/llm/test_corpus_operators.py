@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from logfold.llm.groups import connected_components
 from logfold.llm import (
-    byte_pairs, languages, licenses, minhash, mixing, neighbours, simhash, token_files, toxicity, warc,
+    byte_pairs, languages, licenses, minhash, mixing, neighbours, pieces, simhash, token_files, toxicity, warc,
 )
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, size string, score string"
@@ -38,6 +38,22 @@ def text_of(draw: random.Random, lang: str, count: int, toxic: bool = False) ->
     return " ".join(words)
 
 
+def test_remembered_pieces_are_rarely_encoded_again():
+    """Two pieces that want the same place in the memory both stay; made-up words."""
+    asked = []
+
+    def encode_pieces(found):
+        asked.append(len(found))
+        return np.array([len(piece) for piece in found], np.uint32), np.ones(len(found), np.int64)
+
+    encoder = pieces.PieceEncoder(encode_pieces, slots=1 << 12)
+    text = " ".join(f"{'w' * (i % 20)}{chr(97 + i // 26 % 26)}{chr(97 + i % 26)}" for i in range(600))
+    expected = [len(word) + (i > 0) for i, word in enumerate(text.split(" "))]
+    for _ in range(4):
+        assert encoder.encode(pa.array([text, None, ""]))[0].tolist() == expected
+    assert asked[-1] < 0.03 * asked[0]
+
+
 @pytest.fixture(scope="module")
 def rows():
     draw = random.Random(3)
