@@ -11,7 +11,7 @@ language, and scores are shifted so that the threshold lies at 0.5.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,8 +33,11 @@ BEGINNINGS = (4, 5, 6, 7)
 PIECES = len(BEGINNINGS) + 1
 #: Texts of one gradient step.
 GROUP = 32
-#: Labelled texts in one stored file, the least that a task trains on if there are more.
-FILE_TEXTS = 16_384
+#: Labelled texts, and bytes of them, from which on one more task trains a copy of the network.
+LEARNER_TEXTS = 16_384
+LEARNER_BYTES = 1 << 26
+#: Rows of one bitmap of keys.
+BITMAP = 1 << 15
 #: Arrays of tasks are added up in so many parts.
 PARTS = 64
 
@@ -165,7 +168,7 @@ def _threshold(logits: np.ndarray, clean: np.ndarray, toxic: np.ndarray) -> floa
     return float(np.median(edges[wrong == wrong.min()]))
 
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[ByteWords, np.ndarray]]:
+def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[ByteWords, np.ndarray]]:
     """Words and labels of some texts at a time."""
     for batch in batches:
         for part in slices(batch, "text"):
@@ -198,24 +201,36 @@ def _count_pieces(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     return seen.ravel()
 
 
-def _train_round(rows: DataFrame, network: Network, rate: float, seed: int) -> None:
-    """Train a copy of the network in every task and take their mean, weighted by texts."""
+def _train(rows: DataFrame, network: Network, rounds: int, learners: int) -> None:
+    """Train a copy of the network in each of ``learners`` tasks and start the next round from their mean, weighted by texts.
 
-    def train(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        own = Network(np.zeros(BUCKETS))
-        own.set_numbers(start)
-        draw, texts = np.random.default_rng(seed), 0
-        for words, labels in _texts(batches):
-            pieces, counts, order = piece_ids(words), words.counts, draw.permutation(len(labels))
-            for some in np.array_split(order, -(-len(order) // GROUP)):
-                ids = np.concatenate([pieces[words.first[i] : words.first[i + 1]] for i in some])
-                own.train(ids, np.concatenate([[0], np.cumsum(counts[some])]), labels[some].astype(np.float32), rate)
-            texts += len(labels)
-        return np.append(own.numbers() * texts, texts)
+    A single learner needs no mean and goes through all rounds in its task.
+    """
+
+    def learner(first: int, last: int) -> Callable[[Iterator[pa.RecordBatch]], np.ndarray]:
+        start = network.numbers()
+
+        def train(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+            own = Network(np.zeros(BUCKETS))
+            own.set_numbers(start)
+            texts = 0
+            kept = list(batches) if last - first > 1 else batches
+            for i in range(first, last):
+                draw, rate, texts = np.random.default_rng(i), 0.5 / (1 + 5 * i / rounds), 0
+                for words, labels in _texts(kept):
+                    pieces, counts, order = piece_ids(words), words.counts, draw.permutation(len(labels))
+                    for some in np.array_split(order, -(-len(order) // GROUP)):
+                        ids = np.concatenate([pieces[words.first[i] : words.first[i + 1]] for i in some])
+                        own.train(ids, np.concatenate([[0], np.cumsum(counts[some])]), labels[some].astype(np.float32), rate)
+                    texts += len(labels)
+            return np.append(own.numbers() * texts, texts)
+
+        return train
 
-    start = network.numbers()
-    total = _total(rows, train)
-    network.set_numbers(total[:-1] / total[-1])
+    step = rounds if learners == 1 else 1
+    for first in range(0, rounds, step):
+        total = _total(rows, learner(first, first + step))
+        network.set_numbers(total[:-1] / total[-1])
 
 
 def _thresholds(rows: DataFrame, network: Network, languages: LanguageModel) -> np.ndarray:
@@ -242,6 +257,23 @@ def _thresholds(rows: DataFrame, network: Network, languages: LanguageModel) ->
     return thresholds
 
 
+def _probably_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows whose ``key`` is in ``wanted`` and few others, without an exchange of rows.
+
+    Each wanted key sets a bit in a table of bitmaps, which has about 16 bits
+    for each key and goes to all tasks.
+    """
+    if rows.schema[key].dataType != wanted.schema[key].dataType:
+        return rows
+    size = 1 << min(28, max(15, (16 * wanted.count()).bit_length()))
+    place = F.pmod(F.xxhash64(key), F.lit(size))
+    bitmap, bit = F.floor(place / BITMAP).alias("__bitmap"), place % BITMAP
+    known = wanted.groupBy(bitmap).agg(F.bitmap_construct_agg(bit).alias("__bits"))
+    byte = F.conv(F.hex(F.substring("__bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    found = rows.withColumn("__bitmap", bitmap).join(F.broadcast(known), "__bitmap")
+    return found.where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*rows.columns)
+
+
 def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
@@ -258,13 +290,12 @@ def fit_toxicity(
     texts.  Rows with a null label or text teach nothing.
     """
     known = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(key, F.col(label).cast("int").alias("__label"))
-    mixed = F.xxhash64(key, F.lit("order"))
+    texts = documents.where(F.col(text).isNotNull()).select(key, F.col(text).alias("__text"))
+    # The join deals the texts out by key, which mixes them; they move only once.
     rows = (
-        documents.where(F.col(text).isNotNull())
-        .select(key, F.col(text).alias("__text"))
-        .join(known, key)
-        .select(F.col("__text").alias("text"), F.col("__label").alias("label"), mixed.alias("place"))
-        .repartition(-(-known.count() // FILE_TEXTS) or 1, "place")
+        _probably_in(texts, known, key)
+        .join(known.hint("merge"), key)
+        .select(F.col("__text").alias("text"), F.col("__label").alias("label"), F.xxhash64(key, F.lit("order")).alias("place"))
         .sortWithinPartitions("place", "text")
     )
     rows = stored(rows, "labelled-texts").withColumn("held", F.pmod("place", F.lit(5)) == 0)
@@ -276,11 +307,13 @@ def fit_toxicity(
         held = learned = rows.select("text", "label")
         found = {(False, label): sum(found.get((h, label), 0) for h in (True, False)) for label in (0, 1)}
     clean, toxic = found[False, 0], found[False, 1]
+    size = learned.agg(F.sum(F.octet_length("text"))).first()[0]
+    learners = max(1, -(-(clean + toxic) // LEARNER_TEXTS), -(-size // LEARNER_BYTES))
+    learned = learned.coalesce(learners)
     seen = _total(learned, _count_pieces).reshape(2, BUCKETS)
     network = Network(_association(seen, toxic / (clean + toxic), clean + toxic))
     rounds = min(20, max(least_rounds, -(-38_400 // (clean + toxic))))
-    for i in range(rounds):
-        _train_round(learned, network, 0.5 / (1 + 5 * i / rounds), seed=i)
+    _train(learned, network, rounds, learners)
     return ToxicityModel(network, languages, _thresholds(held, network, languages))
 
 

@@ -124,6 +124,31 @@ def test_toxicity_learns_from_long_texts(spark):
     assert scores[0] > 0.5 > scores[1]
 
 
+def test_few_toxic_texts_are_learned_in_one_task(spark, monkeypatch):
+    """However many parts the texts lie in, the network is exchanged once, not in each of the rounds."""
+    draw = random.Random(7)
+    made = [(i, text_of(draw, "aa", 30, i % 4 == 0), int(i % 4 == 0)) for i in range(300)]
+    known = spark.createDataFrame(made, "doc_id bigint, text string, toxic int").repartition(9)
+    parts, total = [], toxicity._total
+
+    def counted(rows, of_task):
+        parts.append(rows.rdd.getNumPartitions())
+        return total(rows, of_task)
+
+    monkeypatch.setattr(toxicity, "_total", counted)
+    nobody = languages.LanguageModel([], np.zeros((0, languages.CODES), np.float32))
+    toxicity.fit_toxicity(known.drop("toxic"), known.select("doc_id", "toxic"), nobody)
+    assert parts == [1, 1]
+
+
+def test_rows_with_wanted_keys_are_all_found(spark):
+    rows = spark.range(50_000).withColumnRenamed("id", "k")
+    wanted = rows.where("k % 7 = 3")
+    found = toxicity._probably_in(rows, wanted, "k")
+    assert found.join(wanted, "k").count() == wanted.count()
+    assert found.join(wanted, "k", "left_anti").count() < 0.1 * rows.count()
+
+
 def test_mix_reaches_its_targets(table, rows, empty):
     mixed = mixing.mix_sources(table).collect()
     assert len(mixed) == len(rows)
