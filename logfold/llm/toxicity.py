@@ -175,42 +175,57 @@ def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[ByteWords, np.nd
             yield ByteWords(part.column("text").to_pylist()), part.column("label").to_numpy()
 
 
-def _total(rows: DataFrame, of_task: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray:
-    """Sum of the arrays that ``of_task`` makes of the rows of each task, added up by Spark."""
+def _packed(numbers: np.ndarray) -> bytes:
+    """First bytes of all numbers, then their second ones and so on: many are alike, so Spark's compression shrinks them."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    places = np.frombuffer(packed, np.uint8).reshape(np.dtype(float).itemsize, -1)
+    return np.ascontiguousarray(places.T).view(float).ravel()
+
+
+def _total(rows: DataFrame, of_task: Callable[[Iterator[pa.RecordBatch]], tuple[int, np.ndarray]]) -> np.ndarray:
+    """Sum of the arrays, each times its weight, that ``of_task`` makes of the rows of each task, added up by Spark."""
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = [part.tobytes() for part in np.array_split(of_task(batches), PARTS)]
-        yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array(numbers, pa.binary())], ["part", "numbers"])
+        weight, array = of_task(batches)
+        numbers = [_packed(part) for part in np.array_split(array, PARTS)]
+        columns = [pa.array(range(PARTS), pa.int32()), pa.array([weight] * PARTS, pa.int64()), pa.array(numbers, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, ["part", "weight", "numbers"])
 
     def add(found: pa.Table) -> pa.Table:
         # In a fixed order, so that every run gets the same sum.
-        total = sum(np.frombuffer(numbers) for numbers in sorted(found["numbers"].to_pylist()))
+        weighted = sorted(zip(found["weight"].to_pylist(), found["numbers"].to_pylist()))
+        total = sum(weight * _unpacked(numbers) for weight, numbers in weighted)
         return pa.table({"part": found["part"][:1], "numbers": pa.array([total.tobytes()], pa.binary())})
 
-    schema = "part int, numbers binary"
-    added = rows.mapInArrow(parts, schema).groupBy("part").applyInArrow(add, schema).collect()
+    made = rows.mapInArrow(parts, "part int, weight bigint, numbers binary")
+    added = made.groupBy("part").applyInArrow(add, "part int, numbers binary").collect()
     return np.concatenate([np.frombuffer(row.numbers) for row in sorted(added)])
 
 
-def _count_pieces(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+def _count_pieces(batches: Iterator[pa.RecordBatch]) -> tuple[int, np.ndarray]:
     seen = np.zeros((2, BUCKETS))
     for words, labels in _texts(batches):
         pieces = piece_ids(words)
         for label, a, b in zip(labels, words.first, words.first[1:]):
             seen[label, np.unique(pieces[a:b])] += 1
-    return seen.ravel()
+    return 1, seen.ravel()
 
 
 def _train(rows: DataFrame, network: Network, rounds: int, learners: int) -> None:
     """Train a copy of the network in each of ``learners`` tasks and start the next round from their mean, weighted by texts.
 
     A single learner needs no mean and goes through all rounds in its task.
+    Copies are exchanged as differences from their start: much of a network
+    does not change in a round, and the rest only a little.
     """
 
-    def learner(first: int, last: int) -> Callable[[Iterator[pa.RecordBatch]], np.ndarray]:
+    def learner(first: int, last: int) -> Callable[[Iterator[pa.RecordBatch]], tuple[int, np.ndarray]]:
         start = network.numbers()
 
-        def train(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        def train(batches: Iterator[pa.RecordBatch]) -> tuple[int, np.ndarray]:
             own = Network(np.zeros(BUCKETS))
             own.set_numbers(start)
             texts = 0
@@ -223,14 +238,14 @@ def _train(rows: DataFrame, network: Network, rounds: int, learners: int) -> Non
                         ids = np.concatenate([pieces[words.first[i] : words.first[i + 1]] for i in some])
                         own.train(ids, np.concatenate([[0], np.cumsum(counts[some])]), labels[some].astype(np.float32), rate)
                     texts += len(labels)
-            return np.append(own.numbers() * texts, texts)
+            return texts, np.append(own.numbers() - start, 1)
 
         return train
 
     step = rounds if learners == 1 else 1
     for first in range(0, rounds, step):
         total = _total(rows, learner(first, first + step))
-        network.set_numbers(total[:-1] / total[-1])
+        network.set_numbers(network.numbers() + total[:-1] / total[-1])
 
 
 def _thresholds(rows: DataFrame, network: Network, languages: LanguageModel) -> np.ndarray:

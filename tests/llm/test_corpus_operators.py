@@ -141,6 +141,31 @@ def test_few_toxic_texts_are_learned_in_one_task(spark, monkeypatch):
     assert parts == [1, 1]
 
 
+def test_trained_copies_exchange_what_changed(spark, monkeypatch):
+    """The mean of two copies, weighted by texts, from a small part of their bytes; made-up texts."""
+    draw = random.Random(8)
+    made = [{"text": text_of(draw, "aa", 30, i % 4 == 0), "label": int(i % 4 == 0)} for i in range(300)]
+    shares = [made[:200], made[200:]]
+    table = spark.createDataFrame(spark.sparkContext.parallelize(shares, 2).flatMap(list), "text string, label int")
+    changes, total = [], toxicity._total
+
+    def kept(rows, of_task):
+        changes.extend(of_task(iter([pa.RecordBatch.from_pylist(share)])) for share in shares)
+        return total(rows, of_task)
+
+    monkeypatch.setattr(toxicity, "_total", kept)
+    network = toxicity.Network(np.linspace(-1, 1, toxicity.BUCKETS))
+    start = network.numbers()
+    toxicity._train(table, network, 1, 2)
+    assert [texts for texts, _ in changes] == [200, 100]
+    mean = sum(texts * change[:-1] for texts, change in changes) / 300
+    assert np.abs(mean).max() > 0.01 and np.allclose(network.numbers(), start + mean, rtol=0, atol=1e-6)
+    for _, change in changes:
+        packed = toxicity._packed(change)
+        assert np.array_equal(toxicity._unpacked(packed), change)
+        assert len(pa.compress(packed, "lz4", asbytes=True)) < 0.1 * start.nbytes
+
+
 def test_rows_with_wanted_keys_are_all_found(spark):
     rows = spark.range(50_000).withColumnRenamed("id", "k")
     wanted = rows.where("k % 7 = 3")
